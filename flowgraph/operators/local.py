@@ -1,0 +1,39 @@
+"""Bringing small fitted tables back as local relations.
+
+A fitted dictionary or statistics table (class codes, feature statistics,
+split quotas) is tiny, but its plan may be a full scan plus aggregation.
+Materialising it once as a local relation both cuts that lineage and gives
+Catalyst an exact size, so joins against it broadcast.  The row count is
+checked: a table over the bound is returned unchanged and the join falls back
+to a shuffle chosen by adaptive execution.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+class TooLarge(ValueError):
+    pass
+
+
+def to_local(df: DataFrame, max_rows: int, what: str = "table", strict: bool = False) -> DataFrame:
+    """``df`` as a local relation when it has at most ``max_rows`` rows.
+
+    With ``strict`` a larger table raises :class:`TooLarge`; otherwise the
+    distributed plan is returned as is.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        if strict:
+            raise TooLarge(f"{what} has more than {max_rows} rows")
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str = "table") -> list:
+    """Rows of a table known to be small; raises :class:`TooLarge` beyond ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise TooLarge(f"{what} has more than {max_rows} rows")
+    return rows
