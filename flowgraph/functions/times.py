@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from flowgraph.functions.text import strip_space
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    """1970-01-01 00:00:00 as a ``timestamp_ntz`` literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 # Day-first CIC exporter layout: D/M/YYYY h:mm[:ss][ AM|PM].
 _DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?(?: (AM|PM))?$"
@@ -94,14 +96,14 @@ def with_parsed_time(df, source: str, out: str, layout: str = "day_first"):
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` value."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 def floor_time(ts: Column, seconds: int) -> Column:
     """Start of the tumbling window of ``seconds`` width holding ``ts`` (epoch aligned)."""
     micros = epoch_micros(ts)
     width = F.lit(int(seconds) * 1_000_000)
-    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, width), EPOCH)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, width), _epoch())
 
 
 def add_seconds(ts: Column, seconds: int | Column) -> Column:
