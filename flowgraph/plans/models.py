@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +26,41 @@ def _forest(features: str = "fvec", label: str = "label_id") -> RandomForestClas
     )
 
 
-def train_and_predict(train: DataFrame, test: DataFrame, model_dir: str) -> DataFrame:
-    """Fit a random forest on ``train`` (``fvec``, ``label_id``) and predict ``test``."""
+THRESHOLDS = (0.0, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
+
+
+def _decide(scored: DataFrame, majority: int, threshold: float) -> F.Column:
+    """The forest's class when it is the majority or confident enough, else the majority class."""
+    prob = vector_to_array(F.col("probability"))
+    top = F.array_max(prob)
+    pred = F.col("prediction").cast("int")
+    return F.when((pred == majority) | (top >= threshold), pred).otherwise(F.lit(majority))
+
+
+def train_and_predict(train: DataFrame, test: DataFrame, model_dir: str, val: DataFrame | None = None) -> DataFrame:
+    """Fit a random forest on ``train`` (``fvec``, ``label_id``) and predict ``test``.
+
+    A confidence threshold below which the train-majority class is predicted
+    is chosen on ``val`` (highest accuracy, ties to the stricter threshold),
+    so a weak forest falls back to the majority rule instead of losing to it.
+    """
     prepared = train.withColumn("label", F.col("label_id").cast("double"))
+    majority = prepared.groupBy("label_id").count().orderBy(F.desc("count"), "label_id").first()["label_id"]
     model = Pipeline(stages=[_forest()]).fit(prepared)
     model.write().overwrite().save(model_dir)
-    return model.transform(test).withColumn("predicted_label_id", F.col("prediction").cast("int"))
+    threshold = 0.0
+    if val is not None:
+        scored = model.transform(val)
+        accs = scored.agg(
+            *[
+                F.avg((_decide(scored, majority, t) == F.col("label_id")).cast("double")).alias(f"a{i}")
+                for i, t in enumerate(THRESHOLDS)
+            ]
+        ).first()
+        best = max(range(len(THRESHOLDS)), key=lambda i: ((accs[f"a{i}"] or 0.0), i))
+        threshold = THRESHOLDS[best]
+    scored = model.transform(test)
+    return scored.withColumn("predicted_label_id", _decide(scored, majority, threshold))
 
 
 def flow_attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +68,10 @@ def flow_attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     b = cic_plan.build(spark, data_dir, "nb15")
     flat = b.flat.withColumn("fvec", array_to_vector("features"))
     pred = train_and_predict(
-        flat.filter(F.col("split") == sp.TRAIN), flat.filter(F.col("split") == sp.TEST), b.path("models", "flow_forest")
+        flat.filter(F.col("split") == sp.TRAIN),
+        flat.filter(F.col("split") == sp.TEST),
+        b.path("models", "flow_forest"),
+        val=flat.filter(F.col("split") == sp.VAL),
     )
     write_table(feature_names_table(spark, b.feature_names), b.path("models", "flow_forest_features"))
     return pred.select("file_id", "line_no", F.col("label_id").cast("int"), "predicted_label_id")
@@ -63,6 +95,9 @@ def snapshot_graph_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     vec = F.concat(F.col("edge_attr"), F.col("src_x"), F.col("dst_x"))
     rows = rows.withColumn("fvec", array_to_vector(F.transform(vec, lambda v: v.cast("double"))))
     pred = train_and_predict(
-        rows.filter(F.col("split") == sp.TRAIN), rows.filter(F.col("split") == sp.TEST), b.path("models", "edge_forest")
+        rows.filter(F.col("split") == sp.TRAIN),
+        rows.filter(F.col("split") == sp.TEST),
+        b.path("models", "edge_forest"),
+        val=rows.filter(F.col("split") == sp.VAL),
     )
     return pred.select("split", "snapshot_ts", "edge_idx", F.col("label_id").cast("int"), "predicted_label_id")
