@@ -119,13 +119,27 @@ def annotate_cic(flows: DataFrame, catalog: FileCatalog, datasets: Sequence[str]
         & F.col("label_ok")
         & (~F.col("dataset").isin(*TIMED_LABEL_FIT_DATASETS) | F.col("ts_text").isNotNull())
     )
-    return lines.withColumns(
+    lines = lines.withColumns(
         {
             "reason": reason,
             "fit_label": fit,
             "snapshot_ts": _floor_by_dataset(F.col("ts"), F.col("dataset")),
         }
     )
+    return _verdict_barrier(lines)
+
+
+def _verdict_barrier(lines: DataFrame) -> DataFrame:
+    """Keep the per-row verdict computed once, below any filter on it.
+
+    Filters on ``reason`` would otherwise be pushed below this projection with
+    the whole parse substituted into the condition, evaluated twice per row
+    and compiled into a method too large for code generation.  A
+    non-deterministic guard on the verdict (the partition id, which is never
+    negative) stops that pushdown; filters on raw columns such as
+    ``file_id`` are applied before it and still reach the scan.
+    """
+    return lines.withColumn("reason", F.when(F.spark_partition_id() >= 0, F.col("reason")))
 
 
 def fit_label_codes(annotated: DataFrame) -> DataFrame:
@@ -198,7 +212,7 @@ def annotate_iscx(flows: DataFrame, catalog: FileCatalog) -> DataFrame:
                 F.col("start_ts").isNull() | F.col("stop_ts").isNull(), F.lit("time")
             ),
         }
-    )
+    ).transform(_verdict_barrier)
 
 
 ISCX_CLEAN_COLUMNS = (

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgraph.sources.manifest import file_admission, ingest_files, packet_columns
+from flowgraph.operators.local import to_local
+from flowgraph.sources.manifest import file_admission, ingest_files, names_per_file, packet_columns
 
 # A manifest is one row per delivered file; refuse to plan with more entries
 # than this, as map literals of that size would bloat every task.
@@ -37,6 +38,7 @@ class FileCatalog:
     """Per-file facts of the manifest, for planning scans of the flow tables."""
 
     def __init__(self, manifest: DataFrame):
+        manifest = to_local(names_per_file(manifest), MAX_FILES, what="manifest", strict=True)
         adm = file_admission(manifest)
         ing = ingest_files(manifest).drop("dataset")
         pkt = packet_columns(manifest).drop("dataset")

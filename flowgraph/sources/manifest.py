@@ -63,7 +63,10 @@ def header_names(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _names_per_file(manifest: DataFrame) -> DataFrame:
+def names_per_file(manifest: DataFrame) -> DataFrame:
+    """The manifest with ``names``: the set of normalised header names of each file."""
+    if "names" in manifest.columns:
+        return manifest
     names = header_names(manifest).groupBy("file_id").agg(F.collect_set("name").alias("names"))
     return manifest.join(names, "file_id", "left").withColumn(
         "names", F.coalesce(F.col("names"), F.array().cast("array<string>"))
@@ -82,7 +85,7 @@ def _first_missing(required) -> F.Column:
 
 def file_admission(manifest: DataFrame) -> DataFrame:
     """Whether each delivered file can be read, with the first reason it cannot."""
-    files = _names_per_file(manifest)
+    files = names_per_file(manifest)
     reason = (
         F.when(~is_csv(F.col("file_name")), F.lit("not_csv"))
         .when(F.col("dataset").isin(*CIC_DATASETS), _first_missing(CIC_REQUIRED))
@@ -99,7 +102,7 @@ def ingest_files(manifest: DataFrame) -> DataFrame:
     Every file must be a CSV; IDS2017 files without a ``Timestamp`` column are
     skipped whole, as their flows cannot be placed in time.
     """
-    files = _names_per_file(manifest)
+    files = names_per_file(manifest)
     readable = is_csv(F.col("file_name")) & (
         (F.col("dataset") != "ids2017") | F.array_contains(F.col("names"), "Timestamp")
     )
@@ -108,7 +111,7 @@ def ingest_files(manifest: DataFrame) -> DataFrame:
 
 def packet_columns(manifest: DataFrame) -> DataFrame:
     """Per CIC-layout file, the header that supplies the forward-packet count (null if none)."""
-    files = _names_per_file(manifest).filter(F.col("dataset").isin(*CIC_DATASETS))
+    files = names_per_file(manifest).filter(F.col("dataset").isin(*CIC_DATASETS))
     choice = F.lit(None).cast("string")
     candidates = [(c, F.lit(True)) for c in PACKET_HEADERS] + [
         (c, F.col("dataset") == "ids2017") for c in PACKET_HEADERS_IDS2017_EXTRA
