@@ -24,7 +24,7 @@ from flowgraph.operators.ingest import CicIngest
 from flowgraph.plans.common import feature_names_table, join_path, local_snapshots, write_and_read, write_table
 from flowgraph.session import job_dir
 from flowgraph.sources.catalog import FileCatalog
-from flowgraph.sources.tables import capture_files, cic_flows
+from flowgraph.sources.tables import cic_flows
 
 PACKET_FEATURE = "tot_fwd_pkts"
 
@@ -63,7 +63,7 @@ class CicBuild:
     # ------------------------------------------------------------ ingest
     @cached_property
     def catalog(self) -> FileCatalog:
-        return FileCatalog(capture_files(self.spark, self.data_dir))
+        return FileCatalog.for_dir(self.spark, self.data_dir)
 
     @cached_property
     def ingest(self) -> CicIngest:

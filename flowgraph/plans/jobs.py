@@ -37,12 +37,12 @@ from flowgraph.sources.tables import CIC_DATASETS, capture_files, cic_flows, isc
 
 
 def _cic(spark: SparkSession, data_dir: str, datasets=CIC_DATASETS) -> CicIngest:
-    catalog = FileCatalog(capture_files(spark, data_dir))
+    catalog = FileCatalog.for_dir(spark, data_dir)
     return CicIngest(cic_flows(spark, data_dir), catalog, datasets)
 
 
 def _iscx(spark: SparkSession, data_dir: str) -> IscxIngest:
-    catalog = FileCatalog(capture_files(spark, data_dir))
+    catalog = FileCatalog.for_dir(spark, data_dir)
     return IscxIngest(iscx_flows(spark, data_dir), catalog)
 
 
@@ -516,7 +516,7 @@ def approx_snapshot_host_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CIC dataset: line count, exact maximum and approximate quantiles of arrival delay."""
-    catalog = FileCatalog(capture_files(spark, data_dir))
+    catalog = FileCatalog.for_dir(spark, data_dir)
     flows = cic_flows(spark, data_dir).filter(F.col("file_id").isin(catalog.file_ids(CIC_DATASETS)))
     ts = parse_day_first(F.col("ts_text"))
     delays = flows.select(

@@ -13,7 +13,7 @@ from flowgraph.operators import splits as sp
 from flowgraph.operators.ingest import annotate_cic, cic_feature_columns
 from flowgraph.plans.common import local_snapshots
 from flowgraph.sources.catalog import FileCatalog
-from flowgraph.sources.tables import capture_files, cic_flows
+from flowgraph.sources.tables import cic_flows
 
 
 class MissingState(FileNotFoundError):
@@ -38,7 +38,7 @@ def transform_with_saved_state(
     names = cic_feature_columns(flows.schema)
     if names != scaler.names:
         raise ValueError(f"saved statistics are for features {scaler.names}, the flows have {names}")
-    lines = annotate_cic(flows, FileCatalog(capture_files(spark, data_dir)), [dataset])
+    lines = annotate_cic(flows, FileCatalog.for_dir(spark, data_dir), [dataset])
     kept = lines.filter(F.col("reason").isNull())
     seq = snap.snapshot_sequence(kept.select("dataset", "snapshot_ts"))
     chosen = local_snapshots(sp.chronological_split(seq).filter(F.col("split") == split).select("snapshot_ts"))

@@ -8,6 +8,7 @@ literal instead of a join against the flow table.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -66,6 +67,27 @@ class FileCatalog:
             for r in rows
         }
 
+    _cache: dict = {}
+
+    @classmethod
+    def for_dir(cls, spark, data_dir: str) -> "FileCatalog":
+        """The catalog of ``data_dir``'s manifest, reused while the manifest is unchanged."""
+        from flowgraph.sources.tables import capture_files, table_path
+
+        path = table_path(data_dir, "capture_files")
+        try:
+            stamp = os.stat(path).st_mtime_ns
+        except OSError:
+            stamp = None
+        key = (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
+        if stamp is None or key not in cls._cache:
+            catalog = cls(capture_files(spark, data_dir))
+            if stamp is None:
+                return catalog
+            cls._cache = {k: v for k, v in cls._cache.items() if k[1] != key[1]}
+            cls._cache[key] = catalog
+        return cls._cache[key]
+
     def file_ids(self, datasets: Iterable[str] | None = None, readable_only: bool = False) -> list[int]:
         wanted = set(datasets) if datasets is not None else None
         return sorted(

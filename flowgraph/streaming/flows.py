@@ -25,7 +25,7 @@ from flowgraph.operators.graphs import hub_flag, node_table
 from flowgraph.operators.ingest import SNAPSHOT_SECONDS, annotate_cic
 from flowgraph.session import job_dir
 from flowgraph.sources.catalog import FileCatalog
-from flowgraph.sources.tables import CIC_DATASETS, capture_files, table_path
+from flowgraph.sources.tables import CIC_DATASETS, table_path
 
 ALLOWED_LATENESS_S = 600
 CLEAN_COLUMNS = (
@@ -74,7 +74,7 @@ def _per_batch(path: str):
 
 def streaming_clean(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int = 1) -> None:
     """Run the cleaning stream to the end of the available input (clean rows and quarantine)."""
-    catalog = FileCatalog(capture_files(spark, data_dir))
+    catalog = FileCatalog.for_dir(spark, data_dir)
     path = table_path(data_dir, "cic_flows")
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
