@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -38,31 +40,30 @@ def build_session(master: str | None = None, app_name: str = "flowgraph", **conf
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, if one is configured."""
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    return None
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, for checkpoints and job outputs.
+
+    This is the folder set with ``setCheckpointDir``, else the one in
+    ``spark.checkpoint.dir``.  A session that runs in one process may have
+    neither; it gets a new temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context._jsc.sc().getCheckpointDir()
+    # Below the configured folder Spark makes a new one for each session; outputs outlive sessions.
+    if configured and (current.isEmpty() or configured.rstrip("/").split(":")[-1] in current.get()):
+        return configured
+    if current.isEmpty():
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``flowgraph.output.dir``, else under the checkpoint folder."""
+    """Root folder for job outputs: ``flowgraph.output.dir``, else below the shared folder."""
     explicit = spark.conf.get(OUTPUT_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "no output folder: set spark.checkpoint.dir (a folder shared by all executors) "
-            f"or {OUTPUT_CONF}"
-        )
-    return os.path.join(base.rstrip("/"), "flowgraph")
+    return explicit.rstrip("/") if explicit else os.path.join(shared_folder(spark).rstrip("/"), "flowgraph")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
