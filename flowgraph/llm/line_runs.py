@@ -126,8 +126,9 @@ def mark_repeated_lines(
     )
     lines = work.keep(lines, "lines")
 
+    # Written first, so that adaptive execution can split the join where one line fills a partition.
     repeated = lines.groupBy(*HASH).agg(F.countDistinct("doc_id").alias("docs")).where(F.col("docs") >= min_docs)
-    lines = lines.join(repeated.select(*HASH), HASH, "left_semi")
+    lines = lines.join(work.keep(repeated.select(*HASH), "repeated-hashes"), HASH, "left_semi")
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     width = 1 if low is None else (high - low) // batches + 1
     batch = F.floor((F.lit(high) - F.col("doc_id")) / width).cast("int")

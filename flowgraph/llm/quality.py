@@ -132,8 +132,10 @@ def judge_documents(
         .join(texts, "host")
         .where(F.col("holders") > F.col("texts") * line_share)
     )
+    # Written first, so that adaptive execution can split the join where one line fills a partition.
+    frequent = work.keep(frequent.select("host", *HASH), "frequent")
     removed = (
-        lines.join(frequent.select("host", *HASH), ["host", *HASH], "left_semi")
+        lines.join(frequent, ["host", *HASH], "left_semi")
         .groupBy("doc_id", "version")
         .agg(F.collect_set("pos").alias("removed"))
     )

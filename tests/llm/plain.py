@@ -97,3 +97,50 @@ def near_duplicates(docs: dict) -> dict:
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
     return {doc: (prints[doc], root(doc)) for doc in docs}
+
+
+def pattern_spans(text: str | None) -> list[tuple[int, int, str]]:
+    """Personal data by the plain patterns, searched from every position."""
+    text = text or ""
+
+    def digits(value: str) -> str:
+        return re.sub("[^0-9]", "", value)
+
+    def luhn(number: str) -> bool:
+        total = 0
+        for place, digit in enumerate(reversed(number)):
+            value = int(digit) * (1 + place % 2)
+            total += value - 9 if value > 9 else value
+        return total % 10 == 0
+
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    found = [
+        (match.start(), match.end(), kind)
+        for kind, (pattern, holds) in patterns.items()
+        for match in re.finditer(pattern, text)
+        if holds(match[0])
+    ]
+    return sorted(found, key=lambda span: (span[0], list(patterns).index(span[2])))
+
+
+def split_url(url: str | None) -> tuple[str, str]:
+    """Host and path."""
+    _, mark, rest = (url or "").partition("://")
+    if not mark:
+        return "", ""
+    host = re.split("[/?#]", rest, maxsplit=1)[0]
+    return host.translate(UPPER), re.split("[?#]", rest[len(host) :], maxsplit=1)[0]
+
+
+def longest_rule(host: str, path: str, rules: list[tuple[str, str]]) -> tuple[str, str] | None:
+    fitting = [
+        rule
+        for rule in rules
+        if (host == (name := rule[0].split("/")[0]) or host.endswith("." + name)) and path.startswith(rule[0][len(name) :])
+    ]
+    return max(fitting, key=lambda rule: len(rule[0]), default=None)
