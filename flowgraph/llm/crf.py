@@ -36,7 +36,7 @@ class LinearChainCrf:
     def surely_outside(self, token: list[str]) -> bool:
         """Whether a token is OUTSIDE in the best labelling whatever its neighbours are."""
         out, scores = self.labels.index(OUTSIDE), self.scores(token)
-        through = self.move[:, None, :] + self.move.T[None, :, :]  # from, label, to
+        through = self.move[:, :, None] + self.move[None]  # from, label, to
         gain = (through - through[:, [out], :]).max(axis=(0, 2))
         gain[out] = 0.0
         return bool(np.argmax(scores + gain) == out)
