@@ -45,8 +45,8 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(counted)
 
 
-def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with counts of its column ``text`` in a struct column ``measures``.
+def text_measures(docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` but ``text``, and counts of ``text`` in a struct column ``measures``.
 
     * ``n_words``: runs of characters other than ASCII white space;
     * ``word_chars``: characters in words;
@@ -56,13 +56,14 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text has no words and no lines.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
-    filled = F.filter(F.split(value, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    others = [name for name in docs.columns if name != "text"]
+    text = F.coalesce(F.col("text"), F.lit(""))
+    filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     prepared = docs.select(
-        F.struct("*").alias("row"),
-        F.length(F.regexp_replace(value, BLANK_RUN, "")).alias("word_chars"),
-        F.length(F.regexp_replace(value, r"[^#*$%&|<>]+", "")).alias("n_symbols"),
-        split_words(value, BLANK_RUN).alias("words"),
+        *others,
+        F.length(F.regexp_replace(text, BLANK_RUN, "")).alias("word_chars"),
+        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).alias("n_symbols"),
+        split_words(text, BLANK_RUN).alias("words"),
         filled.alias("lines"),
     )
     windows = F.transform(
@@ -70,16 +71,17 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)),
     )
     prepared = prepared.select(
-        "row", "word_chars", "n_symbols", "lines", F.size("words").alias("n_words"), windows.alias("windows")
-    )
-    measures = F.struct(
-        F.col("n_words").cast("long").alias("n_words"),
-        F.col("word_chars").cast("long").alias("word_chars"),
-        F.col("n_symbols").cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+        *others, "word_chars", "n_symbols", "lines", F.size("words").alias("n_words"), windows.alias("windows")
     )
-    return prepared.select("row.*", measures.alias("measures"))
+    measures = {
+        "n_words": F.col("n_words"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.col("n_symbols"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _repeated_words(F.col("windows")),
+    }
+    columns = [value.cast("long").alias(name) for name, value in measures.items()]
+    return prepared.select(*others, F.struct(*columns).alias("measures"))
 
 
 def judge_documents(
@@ -100,31 +102,26 @@ def judge_documents(
     ``min_line_docs``.  Lines are compared without ASCII white space at their
     ends and with A-Z lower-cased; rows without a host form one host.
 
-    Returns one row per input row: ``row`` (the input row as a struct),
-    ``measures`` (see :func:`text_measures`), ``clean_text`` (the text without
-    boilerplate lines), ``base_failed`` (fewer than ``min_words`` words, or more
-    than ``max_repeat_percent`` % of them in repeated windows), ``depleted``
-    (boilerplate held more than ``max_removed_percent`` % of the word
-    characters) and ``kept``.  A null text has no words, so it fails.
+    Returns one row per input row, without its text: ``doc_id``, ``version`` (a
+    hash of text and host, for rows that share an id), ``measures`` (see
+    :func:`text_measures`), ``removed`` (positions of boilerplate lines, from 0),
+    ``base_failed`` (fewer than ``min_words`` words, or more than
+    ``max_repeat_percent`` % of them in repeated windows), ``depleted``
+    (boilerplate held more than ``max_removed_percent`` % of the characters in
+    words) and ``kept``.  A null text has no words, so it fails.
     """
     work = Workspace(docs.sparkSession, "quality-rules")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    source = F.coalesce(F.col(host).cast("string"), F.lit(""))
+    docs = docs.select("doc_id", _version(host).alias("version"), _host(host).alias("host"), "text")
 
     lines = (
-        docs.select(
-            "doc_id",
-            F.xxhash64("text", source).alias("version"),
-            source.alias("host"),
-            F.posexplode(F.split(lower_ascii(text), "\n")),
-        )
+        docs.select("doc_id", "version", "host", F.posexplode(F.split(lower_ascii(F.col("text")), "\n")))
         .select("doc_id", "version", "host", "pos", F.btrim("col", F.lit(BLANKS)).alias("line"))
         .where(F.length("line").between(1, max_line_chars))
-        .select("doc_id", "version", "host", "pos", *wide_hash(F.col("line")))
     )
-    lines = work.keep(lines, "lines")
+    chars = F.length(F.regexp_replace("line", BLANK_RUN, "")).alias("chars")
+    lines = work.keep(lines.select("doc_id", "version", "host", "pos", chars, *wide_hash(F.col("line"))), "lines")
 
-    texts = docs.groupBy(source.alias("host")).agg(F.countDistinct(F.xxhash64("text", source)).alias("texts"))
+    texts = docs.groupBy("host").agg(F.countDistinct("version").alias("texts"))
     frequent = (
         lines.groupBy("host", *HASH)
         .agg(F.countDistinct("version").alias("holders"))
@@ -134,48 +131,49 @@ def judge_documents(
     )
     # Written first, so that adaptive execution can split the join where one line fills a partition.
     frequent = work.keep(frequent.select("host", *HASH), "frequent")
-    removed = (
+    boilerplate = (
         lines.join(frequent, ["host", *HASH], "left_semi")
         .groupBy("doc_id", "version")
-        .agg(F.collect_set("pos").alias("removed"))
+        .agg(F.collect_set(F.struct("pos", "chars")).alias("boilerplate"))
     )
-    removed = work.keep(removed, "removed")
-    work.drop("lines")
 
-    measured = text_measures(docs.select(F.struct("*").alias("input"), F.col("text").alias("text")))
-    rows = measured.select(
-        F.col("input").alias("row"),
-        "measures",
-        F.col("input.doc_id").alias("doc_id"),
-        F.xxhash64("text", F.coalesce(F.col(f"input.`{host}`").cast("string"), F.lit(""))).alias("version"),
-    )
-    joined = join_document(rows, removed)
-    split = F.split("row.text", "\n")
-    clean = F.array_join(
-        F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "removed"),
-            lambda at: F.get(split, at),
-        ),
-        "\n",
+    judged = join_document(text_measures(docs.select("doc_id", "version", "text")), boilerplate)
+    removed_chars = F.aggregate(
+        F.coalesce("boilerplate.chars", F.array().cast("array<int>")), F.lit(0), lambda total, chars: total + chars
     )
-    judged = joined.select(
-        "row",
+    words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
+    base_failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
+    depleted = 100 * removed_chars > max_removed_percent * F.col("measures.word_chars")
+    return judged.select(
+        "doc_id",
+        "version",
         "measures",
-        F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(clean).alias("clean_text"),
-        (
-            (F.col("measures.n_words") < min_words)
-            | (100 * F.col("measures.n_repeat_words") > max_repeat_percent * F.col("measures.n_words"))
-        ).alias("base_failed"),
+        F.coalesce("boilerplate.pos", F.array().cast("array<int>")).alias("removed"),
+        base_failed.alias("base_failed"),
+        depleted.alias("depleted"),
+        (~base_failed & ~depleted).alias("kept"),
     )
-    left = F.coalesce(F.length(F.regexp_replace("clean_text", BLANK_RUN, "")), F.lit(0))
-    depleted = 100 * left < (100 - max_removed_percent) * F.col("measures.word_chars")
-    return judged.withColumn("depleted", depleted).withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 
 
-def apply_quality_rules(docs: DataFrame, **options: object) -> DataFrame:
+def _host(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def _version(host: str) -> Column:
+    return F.xxhash64("text", _host(host))
+
+
+def apply_quality_rules(docs: DataFrame, host: str = "source", **options: object) -> DataFrame:
     """The documents that pass, with their columns, and without boilerplate lines in ``text``."""
-    columns = [F.col("clean_text" if name == "text" else f"row.`{name}`").alias(name) for name in docs.columns]
-    # Exploding an array of one or no row filters after the verdict is computed.  A filter would be
-    # moved below the measures and compute each of them again.
-    kept = F.when(F.col("kept"), F.array(F.struct(*columns)))
-    return judge_documents(docs, **options).select(F.explode(kept).alias("row")).select("row.*")
+    work = Workspace(docs.sparkSession, "quality-verdicts")
+    # Written before the filter, which would else be moved below the measures and compute them again.
+    verdicts = work.keep(judge_documents(docs, host, **options).select("doc_id", "version", "removed", "kept"), "verdicts")
+    kept = verdicts.where("kept").select("doc_id", "version", "removed").distinct()
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _version(host).alias("version"))
+    lines = F.split("row.text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    clean = F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
+    text = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(clean).alias("text")
+    return join_document(rows, kept, "inner").select(
+        *[text if name == "text" else F.col(f"row.`{name}`") for name in docs.columns]
+    )

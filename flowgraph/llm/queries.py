@@ -79,4 +79,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document's own words and the verdict of the quality rules."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     judged = judge_documents(docs, host="source")
-    return judged.select("row.doc_id", "measures.*", "base_failed", "kept")
+    return judged.select("doc_id", "measures.*", "base_failed", "kept")
