@@ -11,8 +11,8 @@ from flowgraph.operators import features as feat
 from flowgraph.operators import snapshots as snap
 from flowgraph.operators import splits as sp
 from flowgraph.operators.ingest import annotate_cic, cic_feature_columns
-from flowgraph.plans.common import local_snapshots
 from flowgraph.sources.catalog import FileCatalog
+from flowgraph.sources.folders import staged
 from flowgraph.sources.tables import cic_flows
 
 
@@ -41,9 +41,9 @@ def transform_with_saved_state(
     lines = annotate_cic(flows, FileCatalog.for_dir(spark, data_dir), [dataset])
     kept = lines.filter(F.col("reason").isNull())
     seq = snap.snapshot_sequence(kept.select("dataset", "snapshot_ts"))
-    chosen = local_snapshots(sp.chronological_split(seq).filter(F.col("split") == split).select("snapshot_ts"))
-    rows = kept.join(F.broadcast(chosen), "snapshot_ts").join(
-        F.broadcast(labels.select("dataset", "label", "label_id")), ["dataset", "label"], "left"
+    chosen = staged(sp.chronological_split(seq).filter(F.col("split") == split).select("snapshot_ts"), "split")
+    rows = kept.join(chosen, "snapshot_ts").join(
+        labels.select("dataset", "label", "label_id"), ["dataset", "label"], "left"
     )
     rows = rows.select("file_id", "line_no", "label_id", feat.feature_array(names, "null").alias("features"))
     return scaler.apply(rows)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from flowgraph.operators.ingest import CicIngest
 from flowgraph.plans import store
+from flowgraph.plans.state import MissingState, transform_with_saved_state
 from flowgraph.sources.catalog import FileCatalog
 from flowgraph.sources.tables import capture_files, cic_flows
 from flowgraph.streaming import flows as streaming
@@ -18,10 +20,15 @@ def test_store_merge_is_idempotent(spark, small_dir, scratch):
     lines = cic_flows(spark, small_dir)
     path = os.path.join(scratch, "store")
     store.merge_into_store(spark, lines, path)
-    first = spark.read.parquet(path).count()
+    first = store.stored_lines(spark, path).count()
     store.merge_into_store(spark, lines, path)
     store.merge_into_store(spark, lines.filter("file_id = 1"), path)
-    assert spark.read.parquet(path).count() == first
+    # A merge that stopped midway leaves files but no sign of success.
+    stopped = os.path.join(path, "merge-stopped")
+    lines.write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    store.merge_into_store(spark, lines, path)
+    assert store.stored_lines(spark, path).count() == first
     assert first == lines.select("file_id", "line_no").distinct().count()
 
 
@@ -77,3 +84,8 @@ def test_window_counts_cover_every_line(spark, small_dir):
     total = out.agg(F.sum("flows") + F.sum("late_flows")).first()[0]
     assert total == ing.kept.count()
     assert out.select("dataset", "snapshot_ts", "label").distinct().count() == out.count()
+
+
+def test_missing_state_is_named(spark, small_dir, scratch):
+    with pytest.raises(MissingState, match="labels"):
+        transform_with_saved_state(spark, small_dir, os.path.join(scratch, "state"))
