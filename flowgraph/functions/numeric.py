@@ -14,6 +14,9 @@ _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 PRIVILEGED_PORT_LIMIT = 1024
 
+# (2 - 2^-23) * 2^127
+LARGEST_FLOAT = 3.4028234663852886e38
+
 
 def is_finite(col: Column) -> Column:
     """True for a value that is not null, not NaN and not infinite."""
@@ -49,11 +52,17 @@ def log_compress(col: Column) -> Column:
     return F.log1p(F.abs(col))
 
 
+def finite_float(col: Column) -> Column:
+    """The nearest 32-bit float; null, NaN and infinities become 0, values beyond its range the largest of their sign."""
+    value = zero_if_nonfinite(col)
+    return F.greatest(F.least(value, F.lit(LARGEST_FLOAT)), F.lit(-LARGEST_FLOAT)).cast("float")
+
+
 def float_vector(cols: Sequence[Column]) -> Column:
-    """Finite ``array<float>``: null, NaN and infinities become 0, others round to float32."""
-    return F.array(*[zero_if_nonfinite(c).cast("float") for c in cols])
+    """``array<float>`` of :func:`finite_float` values."""
+    return F.array(*[finite_float(c) for c in cols])
 
 
 def sanitize_vector(arr: Column) -> Column:
     """Element-wise finite ``array<float>`` from an ``array<double>``."""
-    return F.transform(arr, lambda v: zero_if_nonfinite(v).cast("float"))
+    return F.transform(arr, finite_float)

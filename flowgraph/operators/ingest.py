@@ -2,13 +2,13 @@
 
 Every rule here is a per-row column expression, so ingest is one narrow,
 code-generated projection over the scan.  The only shuffle is the label
-dictionary (distinct class texts per dataset), which is tiny and is brought
-back as a local table so that it broadcasts.
+dictionary (distinct class texts per dataset), which is written and joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from flowgraph.functions import (
     strip_space,
 )
 from flowgraph.functions.times import with_parsed_time
-from flowgraph.operators.local import to_local
 from flowgraph.sources.catalog import FileCatalog
+from flowgraph.sources.folders import staged
 from flowgraph.sources.tables import CIC_DATASETS
 
 # Snapshot width per dataset profile, in seconds.
@@ -41,9 +41,6 @@ REJECT_REASONS = ("file_skipped", "label", "time", "endpoint")
 # Columns of cic_flows that are never features.
 CIC_NON_FEATURES = ("file_id", "line_no", "dst_port")
 
-# Labels per dataset are a short class dictionary.
-MAX_CLASSES = 10_000
-
 
 def cic_feature_columns(schema) -> list[str]:
     """Numeric columns of a CIC flow table in table order, minus identifiers and ports."""
@@ -147,12 +144,12 @@ def fit_label_codes(annotated: DataFrame) -> DataFrame:
     labels = annotated.filter("fit_label").select("dataset", "label").distinct()
     order = Window.partitionBy("dataset").orderBy("label")
     codes = labels.withColumn("label_id", (F.row_number().over(order) - 1).cast("int"))
-    return to_local(codes, MAX_CLASSES, what="class dictionary")
+    return staged(codes, "classes")
 
 
 def kept_cic(annotated: DataFrame, codes: DataFrame) -> DataFrame:
     """Kept lines with their class id."""
-    return annotated.filter(F.col("reason").isNull()).join(F.broadcast(codes), ["dataset", "label"], "left")
+    return annotated.filter(F.col("reason").isNull()).join(codes, ["dataset", "label"], "left")
 
 
 CIC_CLEAN_COLUMNS = (
@@ -174,8 +171,19 @@ class CicIngest:
     def __init__(self, flows: DataFrame, catalog: FileCatalog, datasets: Sequence[str] = CIC_DATASETS):
         self.features = cic_feature_columns(flows.schema)
         self.annotated = annotate_cic(flows, catalog, datasets)
-        self.codes = fit_label_codes(self.annotated)
-        self.kept = kept_cic(self.annotated, self.codes)
+
+    @cached_property
+    def codes(self) -> DataFrame:
+        return fit_label_codes(self.annotated)
+
+    @property
+    def accepted(self) -> DataFrame:
+        """Kept lines without class ids, which need no pass over all labels."""
+        return self.annotated.filter(F.col("reason").isNull())
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return kept_cic(self.annotated, self.codes)
 
     @property
     def rejected(self) -> DataFrame:

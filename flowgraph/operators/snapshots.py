@@ -59,7 +59,7 @@ def majority_class(hist: DataFrame, codes: DataFrame) -> DataFrame:
         F.max_by(F.struct("label_id", "flows"), F.struct(F.col("flows"), -F.col("label_id"))).alias("b")
     )
     best = best.select("dataset", "b.label_id", "b.flows")
-    return best.join(F.broadcast(codes), ["dataset", "label_id"]).select(
+    return best.join(codes, ["dataset", "label_id"]).select(
         "dataset", "label_id", "label", F.col("flows").cast("long").alias("flows")
     )
 

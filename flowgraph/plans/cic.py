@@ -20,10 +20,11 @@ from flowgraph.operators import features as feat
 from flowgraph.operators import graphs as gr
 from flowgraph.operators import snapshots as snap
 from flowgraph.operators import splits as sp
-from flowgraph.operators.ingest import CicIngest
-from flowgraph.plans.common import feature_names_table, join_path, local_snapshots, write_and_read, write_table
+from flowgraph.operators.ingest import CIC_CLEAN_COLUMNS, CicIngest
+from flowgraph.plans.common import feature_names_table, join_path, write_and_read, write_table
 from flowgraph.session import job_dir
 from flowgraph.sources.catalog import FileCatalog
+from flowgraph.sources.folders import staged
 from flowgraph.sources.tables import cic_flows
 
 PACKET_FEATURE = "tot_fwd_pkts"
@@ -79,16 +80,18 @@ class CicBuild:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return self.ingest.kept
+        """The clean, typed lines, written once: every later stage starts from them."""
+        columns = [*CIC_CLEAN_COLUMNS, "src_port", *self.feature_names]
+        return staged(self.ingest.kept.select(*columns), f"{self.profile.name}-clean")
 
     # ------------------------------------------------------------ snapshots and split
     @cached_property
     def sequence(self) -> DataFrame:
-        return local_snapshots(snap.snapshot_sequence(self.kept.select("dataset", "snapshot_ts")))
+        return staged(snap.snapshot_sequence(self.kept.select("dataset", "snapshot_ts")), "sequence")
 
     @cached_property
     def histogram(self) -> DataFrame:
-        return local_snapshots(snap.class_histogram(self.kept, self.codes))
+        return staged(snap.class_histogram(self.kept, self.codes), "histogram")
 
     @cached_property
     def dominant(self) -> DataFrame:
@@ -97,13 +100,15 @@ class CicBuild:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return local_snapshots(sp.time_blocks(self.sequence))
+        return sp.time_blocks(self.sequence)
+
+    @property
+    def block_coverage(self) -> DataFrame:
+        return sp.block_coverage(self.blocks, self.histogram, self.codes.count())
 
     @cached_property
     def target_block(self) -> DataFrame:
-        k = self.codes.count()
-        cov = sp.block_coverage(self.blocks, self.kept.select("snapshot_ts", "label_id"), k)
-        return local_snapshots(sp.choose_target_block(cov))
+        return staged(sp.choose_target_block(self.block_coverage), "target-block")
 
     @cached_property
     def target_snapshots(self) -> DataFrame:
@@ -114,7 +119,7 @@ class CicBuild:
     def coverage(self) -> DataFrame:
         hist = self.histogram.join(self.target_snapshots.select("snapshot_ts"), "snapshot_ts")
         caps = sp.split_capacities(self.target_snapshots)
-        return local_snapshots(sp.coverage_split(hist, self.target_snapshots, caps))
+        return staged(sp.coverage_split(hist, self.target_snapshots, caps), "coverage")
 
     @cached_property
     def snapshot_splits(self) -> DataFrame:
@@ -129,14 +134,14 @@ class CicBuild:
             table = self.coverage
         else:
             raise ValueError(f"unknown splitter {kind}")
-        return local_snapshots(table.select("snapshot_ts", "split"))
+        return staged(table.select("snapshot_ts", "split"), "splits")
 
     # ------------------------------------------------------------ features
     @cached_property
     def split_flows(self) -> DataFrame:
         """Kept flows with split, privileged flag and the filled raw feature array."""
         policy = {"null": "null", "nonfinite": "nonfinite", "clamp": "none"}[self.profile.fill]
-        flows = self.kept.join(F.broadcast(self.snapshot_splits), "snapshot_ts")
+        flows = self.kept.join(self.snapshot_splits, "snapshot_ts")
         return flows.select(
             "split",
             "file_id",
@@ -252,7 +257,7 @@ class CicBuild:
         labels = self.codes.select("label_id", "label")
         return (
             per.join(graphs, "split")
-            .join(F.broadcast(labels), "label_id")
+            .join(labels, "label_id")
             .select("split", F.col("label_id").cast("int"), "label", "edges", "graphs")
         )
 

@@ -7,12 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgraph.operators.local import to_local
-
-# Snapshot tables follow the time span covered; beyond this many rows they
-# are joined back to the flows with a shuffle instead of a broadcast.
-MAX_LOCAL_SNAPSHOTS = 1_000_000
-
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write Parquet, replacing whatever an earlier run left at ``path``."""
@@ -28,11 +22,6 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return spark.read.parquet(path)
 
 
-def local_snapshots(df: DataFrame) -> DataFrame:
-    """A snapshot-level decision table as a local relation when it is small enough."""
-    return to_local(df, MAX_LOCAL_SNAPSHOTS, what="snapshot table")
-
-
 def feature_names_table(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string")
 

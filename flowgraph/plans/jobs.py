@@ -33,6 +33,7 @@ from flowgraph.plans.common import write_table
 from flowgraph.session import job_dir
 from flowgraph.sources import manifest as mf
 from flowgraph.sources.catalog import FileCatalog
+from flowgraph.sources.folders import staged
 from flowgraph.sources.tables import CIC_DATASETS, capture_files, cic_flows, iscx_flows
 
 
@@ -199,7 +200,7 @@ def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_kept_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    cic = _cic(spark, data_dir).kept.select("dataset", "snapshot_ts")
+    cic = _cic(spark, data_dir).accepted.select("dataset", "snapshot_ts")
     iscx = _iscx(spark, data_dir).kept.select(F.lit("iscx").alias("dataset"), "snapshot_ts")
     return cic.unionByName(iscx)
 
@@ -230,7 +231,7 @@ def dominant_snapshot_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/10/10 chronological snapshot split of each CIC dataset."""
-    seq = snap.snapshot_sequence(_cic(spark, data_dir).kept.select("dataset", "snapshot_ts"))
+    seq = snap.snapshot_sequence(_cic(spark, data_dir).accepted.select("dataset", "snapshot_ts"))
     return sp.chronological_split(seq).select("dataset", "snapshot_ts", "seq", "split")
 
 
@@ -261,10 +262,7 @@ def adaptive_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots, flows and distinct classes per Darknet time block."""
-    b = _darknet(spark, data_dir)
-    return sp.block_coverage(b.blocks, b.kept.select("snapshot_ts", "label_id"), b.codes.count()).select(
-        "block_id", "snapshots", "flows", "classes", "complete"
-    )
+    return _darknet(spark, data_dir).block_coverage
 
 
 def target_block(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +283,7 @@ def rarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Greedy class-coverage split of the chosen Darknet block."""
+    """Split of the chosen Darknet block in which rare classes reach val and test."""
     return _darknet(spark, data_dir).coverage
 
 
@@ -301,28 +299,28 @@ def running_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """NB15 features with null and NaN as 0, infinities kept."""
     ing = _cic(spark, data_dir, ["nb15"])
-    return ing.kept.select("file_id", "line_no", feat.feature_array(ing.features, "null").alias("features"))
+    return ing.accepted.select("file_id", "line_no", feat.feature_array(ing.features, "null").alias("features"))
 
 
 def nonfinite_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """IDS2017 features with null, NaN and infinities as 0."""
     ing = _cic(spark, data_dir, ["ids2017"])
-    return ing.kept.select("file_id", "line_no", feat.feature_array(ing.features, "nonfinite").alias("features"))
+    return ing.accepted.select("file_id", "line_no", feat.feature_array(ing.features, "nonfinite").alias("features"))
 
 
 def edge_attr_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     """IDS2017 raw features as finite float32 edge attribute vectors."""
     ing = _cic(spark, data_dir, ["ids2017"])
     raw = feat.feature_array(ing.features, "none")
-    return ing.kept.select("file_id", "line_no", sanitize_vector(raw).alias("edge_attr"))
+    return ing.accepted.select("file_id", "line_no", sanitize_vector(raw).alias("edge_attr"))
 
 
 def infinity_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Darknet features with infinities clamped to train extremes (chronological 80/10/10)."""
     ing = _cic(spark, data_dir, ["darknet"])
-    seq = snap.snapshot_sequence(ing.kept.select("dataset", "snapshot_ts"))
+    seq = snap.snapshot_sequence(ing.accepted.select("dataset", "snapshot_ts"))
     splits = sp.chronological_split(seq).select("snapshot_ts", "split")
-    flows = ing.kept.join(F.broadcast(cic_plan.local_snapshots(splits)), "snapshot_ts").select(
+    flows = ing.accepted.join(staged(splits, "splits"), "snapshot_ts").select(
         "split", "file_id", "line_no", feat.feature_array(ing.features, "none").alias("features")
     )
     bounds = feat.ClampBounds.fit(flows.filter(F.col("split") == sp.TRAIN), ing.features)
@@ -388,20 +386,10 @@ def fitted_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NB15 test rows transformed with the saved state only."""
+    """NB15 test rows transformed with the saved state only; raises ``MissingState`` before it was exported."""
     from flowgraph.plans.state import transform_with_saved_state
 
-    b = _nb15(spark, data_dir)
-    state_dir = b.path("state")
-    if not _exists(spark, b.path("state", "feature_stats")):
-        fitted_state_export(spark, data_dir)
-    return transform_with_saved_state(spark, data_dir, state_dir)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return transform_with_saved_state(spark, data_dir, _nb15(spark, data_dir).path("state"))
 
 
 def subnet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,7 +460,7 @@ def graph_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CIC dataset, day and host: degrees, privileged-port ratio, raw packets and hub flag."""
-    kept = _cic(spark, data_dir).kept
+    kept = _cic(spark, data_dir).accepted
     flows = kept.select(
         "dataset",
         floor_time(F.col("ts"), 86400).alias("day"),
@@ -500,7 +488,7 @@ def daily_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_snapshot_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact flows and approximate distinct endpoints per CIC snapshot (HyperLogLog++)."""
-    kept = _cic(spark, data_dir).kept
+    kept = _cic(spark, data_dir).accepted
     per = kept.groupBy("dataset", "snapshot_ts").agg(
         F.count("*").alias("flows"),
         F.hll_sketch_agg("src_ip", 14).alias("_s"),
@@ -591,7 +579,7 @@ def iscx_file_split_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time range, size and shared snapshots of each split of the NB15 and ISCX profiles."""
     nb = _nb15(spark, data_dir)
-    nb_rows = nb.kept.join(F.broadcast(nb.snapshot_splits), "snapshot_ts").select(
+    nb_rows = nb.kept.join(nb.snapshot_splits, "snapshot_ts").select(
         F.lit("nb15").alias("profile"), "split", "snapshot_ts"
     )
     ib = _iscx_build(spark, data_dir)
