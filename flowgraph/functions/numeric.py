@@ -52,12 +52,17 @@ def log_compress(col: Column) -> Column:
     return F.log1p(F.abs(col))
 
 
-def finite_float(col: Column) -> Column:
-    """The nearest 32-bit float; null, NaN and infinities become 0, values beyond its range the largest of their sign."""
-    value = zero_if_nonfinite(col)
+def clamped_float(col: Column) -> Column:
+    """The nearest finite 32-bit float; null and NaN become 0, infinities the largest float of their sign."""
+    value = zero_if_null(col)
     return F.greatest(F.least(value, F.lit(LARGEST_FLOAT)), F.lit(-LARGEST_FLOAT)).cast("float")
 
 
+def finite_float(col: Column) -> Column:
+    """As :func:`clamped_float`, but infinities become 0."""
+    return clamped_float(zero_if_nonfinite(col))
+
+
 def float_vector(cols: Sequence[Column]) -> Column:
     """``array<float>`` of :func:`finite_float` values."""
     return F.array(*[finite_float(c) for c in cols])

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -34,6 +34,7 @@ from flowgraph.functions import (
 )
 from flowgraph.operators.local import collect_bounded
 from flowgraph.operators.ranking import rank_sorted
+from flowgraph.sources.folders import staged
 
 INF = float("inf")
 LOG_THRESHOLD = 100.0
@@ -312,3 +313,37 @@ def apply_ordinal(df: DataFrame, vocab: DataFrame, columns: Sequence[str], suffi
 def payload_length(col: Column) -> Column:
     """Characters of the Base64 text as stored; missing reads as 'nan' (3)."""
     return F.length(missing_as_nan(col)).cast("int")
+
+
+def feature_drift(values: DataFrame) -> DataFrame:
+    """Largest distance between the distributions of train and test values (Kolmogorov-Smirnov).
+
+    ``values`` has ``dataset``, ``feature``, ``value`` (no null or NaN) and
+    ``split``.  Lines are first counted per distinct value.  Distinct values are
+    then ranked in ranges of values: each task adds up its own range, and the
+    totals of the ranges before complete the sums.
+    """
+    counts = values.groupBy("dataset", "feature", (F.col("value") + 0.0).alias("value")).agg(
+        F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test")
+    )
+    key = ["dataset", "feature"]
+    ordered = staged(
+        counts.repartitionByRange(*key, "value").withColumn("part", F.spark_partition_id()), "drift-counts"
+    )
+    parts = ordered.groupBy(*key, "part").agg(F.sum("train").alias("in_train"), F.sum("test").alias("in_test"))
+    before = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*key)
+    parts = parts.select(
+        *key,
+        "part",
+        F.coalesce(F.sum("in_train").over(before), F.lit(0)).alias("train_before"),
+        F.coalesce(F.sum("in_test").over(before), F.lit(0)).alias("test_before"),
+        F.sum("in_train").over(whole).alias("train_values"),
+        F.sum("in_test").over(whole).alias("test_values"),
+    )
+    up_to = Window.partitionBy(*key, "part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ordered.withColumns({"train": F.sum("train").over(up_to), "test": F.sum("test").over(up_to)})
+    joined = summed.join(parts, [*key, "part"])
+    train = (F.col("train") + F.col("train_before")) / F.nullif("train_values", F.lit(0))
+    test = (F.col("test") + F.col("test_before")) / F.nullif("test_values", F.lit(0))
+    return joined.groupBy(*key, "train_values", "test_values").agg(F.max(F.abs(train - test)).alias("drift"))

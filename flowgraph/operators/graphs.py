@@ -88,6 +88,10 @@ def hub_flag(threshold: int = HUB_DEGREE) -> Column:
     return ((F.col("in_degree") + F.col("out_degree")) > threshold).cast("int")
 
 
+#: Line numbers that are sorted together when edges are numbered.
+LINE_BLOCK = 10_000
+
+
 def index_nodes(nodes: DataFrame, group: Sequence[str], order: str = "node_id") -> DataFrame:
     """0-based local index of each node within its snapshot, by ``order``."""
     w = Window.partitionBy(*group).orderBy(order)
@@ -97,18 +101,21 @@ def index_nodes(nodes: DataFrame, group: Sequence[str], order: str = "node_id")
 def number_edges(flows: DataFrame, group: Sequence[str], order: Sequence[str] = ("ts", "file_id", "line_no")) -> DataFrame:
     """``edge_idx``: 0-based position of each flow in its snapshot by (ts, file_id, line_no).
 
-    Rows are counted per (snapshot, ts, file_id) sub-group; prefix sums of
-    those counts give each sub-group's first index, and rows are numbered by
-    ``line_no`` within their sub-group.  The biggest sort is one second of one
-    file, not a whole snapshot.
+    The last column of ``order`` is a line number.  Rows are counted per
+    sub-group of the other columns and of ``LINE_BLOCK`` line numbers; prefix
+    sums of those counts give each sub-group's first index, and rows are
+    numbered inside their sub-group.  However dense a snapshot is, no task
+    sorts more than ``LINE_BLOCK`` lines of it (and their repeats) at once.
     """
-    sub = list(group) + list(order[:-1])
-    counts = flows.groupBy(*sub).agg(F.count("*").alias("_c"))
-    before = Window.partitionBy(*group).orderBy(*order[:-1]).rowsBetween(Window.unboundedPreceding, -1)
+    *leading, line = order
+    sub = [*group, *leading, "_block"]
+    blocked = flows.withColumn("_block", F.floor(F.col(line) / LINE_BLOCK))
+    counts = blocked.groupBy(*sub).agg(F.count("*").alias("_c"))
+    before = Window.partitionBy(*group).orderBy(*leading, "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    joined = flows.join(offsets, sub)
-    w = Window.partitionBy(*sub).orderBy(order[-1])
-    return joined.withColumn("edge_idx", (F.col("_off") + F.row_number().over(w) - 1).cast("int")).drop("_off")
+    w = Window.partitionBy(*sub).orderBy(line)
+    numbered = blocked.join(offsets, sub).withColumn("edge_idx", (F.col("_off") + F.row_number().over(w) - 1).cast("int"))
+    return numbered.drop("_off", "_block")
 
 
 def attach_endpoint_index(edges: DataFrame, nodes: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -94,3 +94,35 @@ def running_class_counts(hist: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return hist.withColumn("running_n", F.sum("n").over(order).cast("long"))
+
+
+def host_turnover(lines: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Per snapshot: its hosts, those also in the snapshot before, and those in no earlier one.
+
+    ``lines`` has ``dataset``, ``snapshot_ts``, ``src_ip`` and ``dst_ip``;
+    ``sequence`` numbers the snapshots (:func:`snapshot_sequence`).  Every
+    aggregate starts from one row per host and snapshot, so a flooding host
+    weighs no more than any other.
+    """
+    ends = F.explode(F.array("src_ip", "dst_ip")).alias("host")
+    hosts = lines.select("dataset", "snapshot_ts", ends).distinct()
+    seen = hosts.join(sequence.select("dataset", "snapshot_ts", "seq"), ["dataset", "snapshot_ts"])
+    first = seen.groupBy("dataset", "host").agg(F.min("seq").alias("seq")).groupBy("dataset", "seq")
+    new = first.agg(F.count("*").alias("new_hosts"))
+    # A host that returns is counted where it appears both at seq and, moved on by one, from seq - 1.
+    moved = seen.select("dataset", "host", F.col("seq") + 1).toDF("dataset", "host", "seq")
+    both = seen.select("dataset", "host", "seq").join(moved, ["dataset", "host", "seq"])
+    returning = both.groupBy("dataset", "seq").agg(F.count("*").alias("returning_hosts"))
+    counts = seen.groupBy("dataset", "snapshot_ts", "seq").agg(F.count("*").alias("hosts"))
+    return (
+        counts.join(returning, ["dataset", "seq"], "left")
+        .join(new, ["dataset", "seq"], "left")
+        .select(
+            "dataset",
+            "snapshot_ts",
+            F.col("seq").cast("long").alias("seq"),
+            "hosts",
+            F.coalesce("returning_hosts", F.lit(0)).alias("returning_hosts"),
+            F.coalesce("new_hosts", F.lit(0)).alias("new_hosts"),
+        )
+    )

@@ -210,6 +210,34 @@ def snapshot_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.snapshot_sequence(_all_kept_snapshots(spark, data_dir))
 
 
+def snapshot_host_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, how many hosts carry over from the one before and how many are new."""
+    cic = _cic(spark, data_dir).accepted.select("dataset", "snapshot_ts", "src_ip", "dst_ip")
+    iscx = _iscx(spark, data_dir).kept.select(
+        F.lit("iscx").alias("dataset"), "snapshot_ts", F.col("source").alias("src_ip"), F.col("destination").alias("dst_ip")
+    )
+    lines = staged(cic.unionByName(iscx), "endpoints")
+    return snap.host_turnover(lines, snap.snapshot_sequence(lines))
+
+
+def split_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CIC dataset and feature, how far test values have drifted from train values."""
+    ing = _cic(spark, data_dir)
+    lines = staged(ing.accepted.select("dataset", "snapshot_ts", *ing.features), "features")
+    splits = staged(sp.chronological_split(snap.snapshot_sequence(lines)).select("dataset", "snapshot_ts", "split"), "splits")
+    named = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value")) for name in ing.features])
+    values = lines.join(splits, ["dataset", "snapshot_ts"]).select("dataset", "split", F.inline(named))
+    present = values.where("value IS NOT NULL AND NOT isnan(value) AND split IN ('train', 'test')")
+    every = splits.select("dataset").distinct().select("dataset", F.explode(F.array(*map(F.lit, ing.features))).alias("feature"))
+    return every.join(feat.feature_drift(present), ["dataset", "feature"], "left").select(
+        "dataset",
+        "feature",
+        F.coalesce("train_values", F.lit(0)).alias("train_values"),
+        F.coalesce("test_values", F.lit(0)).alias("test_values"),
+        "drift",
+    )
+
+
 def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows per CIC snapshot and class, zero-filled over all classes."""
     ing = _cic(spark, data_dir)
@@ -571,6 +599,14 @@ def iscx_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def iscx_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISCX per-snapshot edge table over the final splits: one directed edge per flow."""
+    return _iscx_build(spark, data_dir).edges.select(
+        "split", "snapshot_ts", "edge_idx", "file_id", "line_no", "src_id", "dst_id", "src_idx", "dst_idx",
+        F.col("label_id").alias("label_bin"), "edge_attr",
+    )
+
+
 def iscx_file_split_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ISCX job end to end; returns graphs and normal/attack edges per final split."""
     return _iscx_build(spark, data_dir).run()
