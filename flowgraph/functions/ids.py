@@ -18,13 +18,10 @@ def node_id(ip: Column) -> Column:
 
 def subnet_key(ip: Column) -> Column:
     """``struct(o1, o2, o3)`` of the first three dot-separated integer parts, else (0, 0, 0)."""
-    parts = [F.regexp_extract(ip, _THREE_PARTS, i) for i in (1, 2, 3)]
-    ok = ip.rlike(_THREE_PARTS)
-    for p in parts:
-        ok = ok & p.rlike(_INTEGER)
-    return F.struct(
-        *[
-            F.when(ok, F.trim(p).try_cast("int")).otherwise(F.lit(0)).alias(name)
-            for p, name in zip(parts, ("o1", "o2", "o3"))
-        ]
-    )
+    texts = [F.regexp_extract(ip, _THREE_PARTS, i) for i in (1, 2, 3)]
+    numbers = [F.when(text.rlike(_INTEGER), F.trim(text).try_cast("int")) for text in texts]
+    whole = ip.rlike(_THREE_PARTS)
+    for number in numbers:
+        whole = whole & number.isNotNull()
+    names = ("o1", "o2", "o3")
+    return F.struct(*[F.when(whole, n).otherwise(F.lit(0)).alias(name) for n, name in zip(numbers, names)])

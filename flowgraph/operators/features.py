@@ -32,7 +32,6 @@ from flowgraph.functions import (
     zero_if_nonfinite,
     zero_if_null,
 )
-from flowgraph.operators.local import collect_bounded
 from flowgraph.operators.ranking import rank_sorted
 from flowgraph.sources.folders import staged
 
@@ -232,7 +231,7 @@ class FeatureScaler:
 
     @classmethod
     def from_table(cls, state: DataFrame) -> "FeatureScaler":
-        rows = sorted(collect_bounded(state, 100_000, "feature statistics"), key=lambda r: r["position"])
+        rows = sorted(state.collect(), key=lambda r: r["position"])
         return cls(
             [r["feature"] for r in rows],
             [r["train_max"] for r in rows],
@@ -244,8 +243,6 @@ class FeatureScaler:
 
 # ---------------------------------------------------------------- ISCX encoders
 
-MAX_ONE_HOT_LEVELS = 1_000
-
 
 def filled_share(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Share of train rows where each column holds a value (not null, NaN or a missing token)."""
@@ -274,8 +271,7 @@ def one_hot_levels(train: DataFrame, columns: Sequence[str]) -> list[tuple[str,
     out = []
     for c in columns:
         vals = train.select(missing_as_empty(F.col(c)).alias("v")).distinct().orderBy("v")
-        rows = collect_bounded(vals, MAX_ONE_HOT_LEVELS, f"one-hot levels of {c}")
-        out += [(c, r["v"]) for r in rows]
+        out += [(c, r["v"]) for r in vals.collect()]  # each becomes a feature column
     return out
 
 
@@ -288,11 +284,10 @@ def one_hot_columns(levels: Sequence[tuple[str, str]]) -> list[Column]:
 
 def ordinal_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its distinct train values ranked 1.. in code-point order (distributed rank)."""
-    parts = None
-    for c in columns:
-        v = train.select(F.lit(c).alias("column_name"), missing_as_nan(F.col(c)).alias("category"))
-        parts = v if parts is None else parts.unionByName(v)
-    distinct = parts.distinct()
+    values = [F.struct(F.lit(c).alias("column_name"), missing_as_nan(F.col(c)).alias("category")) for c in columns]
+    if not values:
+        return train.sparkSession.createDataFrame([], "column_name string, category string, code long")
+    distinct = train.select(F.inline(F.array(*values))).distinct()
     return rank_sorted(distinct, ["column_name"], ["category"], out="code")
 
 

@@ -44,7 +44,7 @@ def rank_sorted(
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     offsets = offsets.select("_pid", *group_cols, "_offset", "_first")
-    ranked = ordered.join(F.broadcast(offsets), ["_pid", *group_cols])
+    ranked = ordered.join(offsets, ["_pid", *group_cols])
     return ranked.withColumn(out, F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1).drop(
         "_pid", "_mono", "_offset", "_first"
     )

@@ -15,14 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgraph.operators.local import to_local
 from flowgraph.sources.manifest import file_admission, ingest_files, names_per_file, packet_columns
 
-# A manifest is one row per delivered file; refuse to plan with more entries
-# than this, as map literals of that size would bloat every task.
-MAX_FILES = 100_000
-
-
 @dataclass(frozen=True)
 class FileInfo:
     file_id: int
@@ -39,7 +33,8 @@ class FileCatalog:
     """Per-file facts of the manifest, for planning scans of the flow tables."""
 
     def __init__(self, manifest: DataFrame):
-        manifest = to_local(names_per_file(manifest), MAX_FILES, what="manifest", strict=True)
+        named = names_per_file(manifest)
+        manifest = manifest.sparkSession.createDataFrame(named.collect(), named.schema)
         adm = file_admission(manifest)
         ing = ingest_files(manifest).drop("dataset")
         pkt = packet_columns(manifest).drop("dataset")
@@ -48,11 +43,8 @@ class FileCatalog:
             .join(adm, "file_id")
             .join(ing, "file_id")
             .join(pkt, "file_id", "left")
-            .limit(MAX_FILES + 1)
             .collect()
         )
-        if len(rows) > MAX_FILES:
-            raise ValueError(f"manifest has more than {MAX_FILES} files")
         self.files = {
             r["file_id"]: FileInfo(
                 r["file_id"],
