@@ -71,3 +71,18 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert set(kept) == {row[0] for row in rows if row[0] >= 100}
     assert kept[100] == article(0).split("\n", 1)[1]
     assert kept[200] == article(777)
+
+
+def test_long_notices_are_boilerplate_and_edited_copies_of_an_article_are_not(spark):
+    # Made-up pages: a notice of one long line, and an article whose versions differ in their last line.
+    notice = " ".join(f"Clause{n} of these terms covers item{n}." for n in range(60))
+    article = " ".join(f"Mill{n} grinds {n} sacks in week{n}." for n in range(60))
+    rows = [(n, f"{notice}\nonly {n}", "shop") for n in range(30)]
+    rows += [(100 + n, f"{article}\nversion {n}", "news") for n in range(30)]
+    rows += [(1000 + n, f"note {n}", "news") for n in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {row["doc_id"]: row for row in judge_documents(docs).where("doc_id < 1000").collect()}
+    assert all(judged[n]["depleted"] and not judged[n]["kept"] and judged[n]["removed"] == [0] for n in range(30))
+    assert all(judged[100 + n]["kept"] for n in range(30))
+    many = judge_documents(docs, long_line_docs=29).where("doc_id BETWEEN 100 AND 129")
+    assert {row["depleted"] for row in many.collect()} == {True}
