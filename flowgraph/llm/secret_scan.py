@@ -1,10 +1,12 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Credentials are long, random-looking strings, but so are checksums, revision
-ids and serial numbers.  Every such string is a candidate.  A random forest
-trained on labelled findings decides by the candidate's length, how its
-characters follow each other, how much of it dictionary words cover, the path
-it comes from and the words next to it.
+Many credentials are long, random-looking strings, but so are checksums,
+revision ids and serial numbers.  Others are short or plain and stand out only
+by the name they are assigned to, as in ``password = ...``.  Every string of
+either kind is a candidate.  A random forest trained on labelled findings
+decides by the candidate's length, how its characters follow each other, how
+much of it dictionary words cover, the path it comes from, the words next to it
+and whether it is assigned to a name for credentials.
 """
 
 from __future__ import annotations
@@ -22,8 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Strings without white space or quotes of 16 characters or more that hold a digit and a letter.
+#: Random-looking strings: no white space or quotes, 16 characters or more that hold a digit and a letter.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+CREDENTIAL = "(?:pass|pwd|secret|token|key|credential)"
+ASSIGNMENT = re.compile(r"[:=][=>]{0,2}[ \t]*")
+#: The end of the text before an assignment to a credential, also with a type as in ``token: str =``.
+ASSIGNED_NAME = re.compile(CREDENTIAL + r"""[\w.-]*["'\])]*[ \t]*(?::[ \t]*[\w.|\[\]]+[ \t]*)?$""", re.IGNORECASE)
+#: A quoted value is taken whole, another one up to white space, without closing signs at its end.
+VALUE = re.compile(
+    r""""((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|(\S*[^\s,;)\]}>"'`])"""
+)
 LONGEST_WORD = 24
 NEIGHBOURS = 3
 SPANS = "array<struct<start:long,end:long,value:string,before:array<string>,after:array<string>>>"
@@ -36,22 +46,38 @@ def _near_words(text: str) -> list[str]:
     return re.findall(r"[^\W\d_]+|[=:]", text.lower())
 
 
+def assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every value assigned to a name such as password, secret, token or key."""
+    done = 0
+    for sign in ASSIGNMENT.finditer(text):
+        # Signs inside a value belong to it, which also bounds the work on long chains of assignments.
+        if sign.start() >= done and ASSIGNED_NAME.search(text[max(sign.start() - 60, 0) : sign.start()]):
+            if value := VALUE.match(text, sign.end()):
+                yield value.span(value.lastindex)
+                done = value.end()
+
+
+def random_strings(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every long string that holds a digit and a letter."""
+    for match in CANDIDATE.finditer(text):
+        if re.search("[0-9]", match[0]) and re.search("[A-Za-z]", match[0]):
+            yield match.span()
+
+
 def candidates(text: Column) -> Column:
     """All candidates in ``text`` with up to three words and signs before and after; none in a null text.
 
-    Positions count code points, with the end exclusive.
+    Positions count code points, with the end exclusive.  A random-looking
+    string inside a longer assigned value is a candidate of its own.
     """
 
     @F.pandas_udf(SPANS)
     def scan(texts: pd.Series) -> pd.Series:
         def found(text: str) -> Iterator[dict]:
-            for match in CANDIDATE.finditer(text):
-                value = match[0]
-                if re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-                    start, end = match.span()
-                    before = _near_words(text[max(start - 60, 0) : start])[-NEIGHBOURS:]
-                    after = _near_words(text[end : end + 60])[:NEIGHBOURS]
-                    yield {"start": start, "end": end, "value": value, "before": before, "after": after}
+            for start, end in sorted({*random_strings(text), *assigned_values(text)}):
+                before = _near_words(text[max(start - 60, 0) : start])[-NEIGHBOURS:]
+                after = _near_words(text[end : end + 60])[:NEIGHBOURS]
+                yield {"start": start, "end": end, "value": text[start:end], "before": before, "after": after}
 
         return pd.Series([list(found(text or "")) for text in texts])
 
@@ -113,10 +139,12 @@ def finding_features(dictionary: frozenset[str], near: list[str], path_parts: li
         moves = [pairs[a, b] / max(len(kinds) - 1, 1) for a in range(4) for b in range(4)]
         share = np.unique(codes, return_counts=True)[1] / max(len(codes), 1)
         neighbours, parts = {*before, *after}, set(re.findall("[a-z]+", path.lower()))
+        assigned = bool({*before[-1:]} & {"=", ":"}) and re.search(CREDENTIAL, " ".join(before)) is not None
         return [
             float(len(value)),
             float(-(share * np.log2(share)).sum()),
             covered_share(value, dictionary),
+            float(assigned),
             *moves,
             *(float(word in neighbours) for word in near),
             *(float(part in parts) for part in path_parts),

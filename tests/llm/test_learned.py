@@ -8,7 +8,7 @@ import plain
 
 from flowgraph.llm.crf import LinearChainCrf, fit_crf
 from flowgraph.llm.personal_data import find_personal_data, pattern_spans, tagged_spans, word_features
-from flowgraph.llm.secret_scan import common_words, covered_share, scan_secrets
+from flowgraph.llm.secret_scan import assigned_values, common_words, covered_share, scan_secrets
 from flowgraph.llm.toxicity import fit_logistic, score_toxicity
 from flowgraph.llm.url_filter import UrlRule, filter_urls, train_url_model
 
@@ -157,6 +157,26 @@ def test_secrets_are_told_from_checksums(spark, odd_docs, no_docs):
     assert covered_share("xxwatermill", frozenset({"water", "mill", "waters"})) == 9 / 11
 
 
+def test_assigned_values_are_found_whatever_their_length_and_signs(spark):
+    cases = {
+        "password = hun!t&r now": ["hun!t&r"], '{"api_key": "four plain words"}': ["four plain words"], "DB_PASSWORD=ab!c;": ["ab!c"],
+        'token: str = "abcXYZ"': ["str", "abcXYZ"], "(secret: Zq)": ["Zq"], "the lock: open": [], "password =": [], "": [],
+    }
+    for text, values in cases.items():
+        assert [text[start:end] for start, end in assigned_values(text)] == values, text
+
+    draw = random.Random(10)
+    weak = lambda: "".join(draw.choices("abcdefgh", k=4)) + draw.choice("!&#") + "".join(draw.choices("23456789", k=3))
+    plain_words = ["river", "market", "bridge", "village"]
+    rows = [(weak() if i % 2 else draw.choice(plain_words), ["password", "="], ["then"], "", i % 2) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "value string, before array<string>, after array<string>, path string, is_secret int")
+    values = [weak() if i % 2 else draw.choice(plain_words) for i in range(40)]
+    docs = spark.createDataFrame([(i, f"passwd = {value} then", "") for i, value in enumerate(values)], "doc_id long, text string, source string")
+    found = {row["doc_id"]: row for row in scan_secrets(docs, labelled, plain_words).collect()}
+    assert [found[i]["value"] for i in range(40)] == values
+    assert np.mean([(found[i]["probability"] > 0.5) == i % 2 for i in range(40)]) > 0.9
+
+
 RULES = [("net/", "block"), ("shop.net/en/", "allow"), ("shop.com/de/", "block"), ("org/fr/", "allow")]
 
 
