@@ -11,6 +11,7 @@ from flowgraph.llm.decontamination import find_contamination
 from flowgraph.llm.line_runs import kept_text, mark_repeated_lines
 from flowgraph.llm.packing import pack_documents
 from flowgraph.llm.quality import judge_documents
+from flowgraph.llm.sharding import assign_shards, even_tree, number_slots, with_own_region
 from flowgraph.llm.simhash import group_near_duplicates
 
 
@@ -80,3 +81,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     judged = judge_documents(docs, host="source")
     return judged.select("doc_id", "measures.*", "base_failed", "kept")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document goes among 40 shards in 20 racks and 5 regions, and where it would go with one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    tree = even_tree(shards=40, racks=20, regions=5)
+    grown = assign_shards(docs, with_own_region(tree, 40)).withColumnRenamed("shard", "grown_shard")
+    placed = number_slots(assign_shards(grown, tree))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
