@@ -6,26 +6,31 @@ letters, one group after the other.  A depth-first search for a word then
 follows only counts that its budget, one surplus and one deficit, can pay for,
 and the words at the leaves it reaches are compared letter by letter.
 
-The upper levels of the trie are four coarse groups of letters.  Each subtree
+The upper levels of the trie are three coarse groups of letters.  Each subtree
 below them is searched in a task of its own, and large ones are cut into parts,
 so that no task holds more than a bounded number of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgraph.llm.text import lower_ascii
 from flowgraph.llm.workspace import Workspace
 
 #: Latin letters, with and without marks.
 LETTERS = r"A-Za-zÀ-ÿ"
-#: Letters whose code points agree modulo these numbers form a group, in the upper levels and below.
-COARSE, FINE = 4, 32
+ALPHABET = "".join(map(chr, [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(ord("À"), ord("ÿ") + 1)]))
+#: The upper levels of the trie have one coarse group for each of these numbers.
+STEPS = (1, 100, 10_000)
+#: Letters whose code points agree modulo this number form a group below.
+FINE = 32
 #: Words of a subtree, and words that search it, that one task holds at a time.
 PART_WORDS = 50_000
 #: Below this number of comparisons, the rest of a subtree is compared at once.
@@ -37,7 +42,7 @@ def count_letters(words: pd.Series, groups: int) -> np.ndarray:
     lengths = words.str.len().to_numpy(dtype=np.int64)
     letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4") % groups
     owner = np.repeat(np.arange(len(words)), lengths)
-    return np.bincount(owner * groups + letters, minlength=len(words) * groups).reshape(-1, groups)
+    return np.bincount(owner * groups + letters, minlength=len(words) * groups).reshape(-1, groups).astype(np.int32)
 
 
 def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +55,7 @@ def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     leaves = leaves[order]
     levels = leaves.shape[1]
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    one = np.ones(len(wanted), dtype=np.int64)
+    one = np.ones(len(wanted), dtype=np.int32)
     stack = [(0, 0, len(leaves), np.arange(len(wanted)), one, one)]
     while stack:
         level, start, stop, searching, surplus, deficit = stack.pop()
@@ -71,31 +76,27 @@ def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate([leaf for leaf, _ in found]), np.concatenate([word for _, word in found])
 
 
-def _coarse_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every word once for the subtree that holds it, and once for each subtree it has to search."""
-    steps = [np.zeros(COARSE, dtype=np.int64)]
-    units = np.eye(COARSE, dtype=np.int64)
-    steps += [sign * unit for unit in units for sign in (1, -1)]
-    steps += [more - less for more in units for less in units if more is not less and (more != less).any()]
-    for batch in batches:
-        counts = count_letters(batch["word"], COARSE)
-        for step in [None, *steps]:
-            near = counts if step is None else counts + step
-            possible = (near >= 0).all(1)
-            keys = pd.DataFrame(near[possible]).astype(str).agg("-".join, axis=1)
-            yield batch[possible].assign(subtree=keys.to_numpy(), searches=step is not None)
+def _subtree(word: Column) -> Column:
+    """A number for the counts of the coarse groups: one letter more in a group adds the group's ``STEPS``.
+
+    Different counts may share a number where a word has a hundred letters of a
+    group; they then share a subtree too.
+    """
+    total = F.lit(0).cast("long")
+    for group, step in enumerate(STEPS):
+        letters = "".join(letter for letter in ALPHABET if ord(letter) % len(STEPS) == group)
+        total = total + (F.length(word) - F.length(F.translate(word, letters, ""))) * F.lit(step).cast("long")
+    return total
 
 
 def _search_part(rows: pd.DataFrame) -> pd.DataFrame:
-    searches = rows["searches"].to_numpy()
+    searches = rows["step"].notna().to_numpy()
     leaves, wanted = rows[~searches], rows[searches]
     if leaves.empty or wanted.empty:
-        return pd.DataFrame({"word": [], "n": [], "near": [], "near_n": []})
+        return pd.DataFrame({"word": [], "n": [], "near": [], "near_n": [], "step": []})
     leaf, word = search_trie(count_letters(leaves["word"], FINE), count_letters(wanted["word"], FINE))
-    leaves, wanted = leaves.iloc[leaf], wanted.iloc[word]
-    return pd.DataFrame(
-        {"word": wanted["word"].to_numpy(), "n": wanted["n"].to_numpy(), "near": leaves["word"].to_numpy(), "near_n": leaves["n"].to_numpy()}
-    )
+    leaves, wanted = leaves.iloc[leaf].reset_index(drop=True), wanted.iloc[word].reset_index(drop=True)
+    return wanted[["word", "n", "step"]].assign(near=leaves["word"], near_n=leaves["n"])[["word", "n", "near", "near_n", "step"]]
 
 
 def near_words(words: DataFrame, work: Workspace, part_words: int = PART_WORDS) -> DataFrame:
@@ -103,27 +104,38 @@ def near_words(words: DataFrame, work: Workspace, part_words: int = PART_WORDS)
 
     Both words of a pair have a row.
     """
-    routed = words.select("word", "n").mapInPandas(_coarse_keys, "word string, n long, subtree string, searches boolean")
-    routed = work.keep(routed, "routed")
-    sizes = routed.groupBy("subtree").agg(F.count_if(~F.col("searches")).alias("held"), F.count_if("searches").alias("wanted"))
-    parts = [F.ceil(F.col(name) / part_words).cast("int").alias(f"{name}_parts") for name in ("held", "wanted")]
-    sizes = work.keep(sizes.where("held > 0").select("subtree", *parts), "subtrees")
+    # Of two words in different subtrees, only one searches for the other.
+    steps = [0, *STEPS, *[more - less for more, less in combinations(STEPS, 2)]]
+    keyed = work.keep(words.select("word", "n", _subtree(F.col("word")).alias("own")), "keyed")
+    held = keyed.select("word", "n", F.col("own").alias("subtree"), F.lit(None).cast("long").alias("step"))
+    searching = keyed.select("word", "n", "own", F.explode(F.array(*[F.lit(step).cast("long") for step in steps])).alias("step"))
+    rows = held.unionByName(searching.select("word", "n", (F.col("own") + F.col("step")).alias("subtree"), "step"))
 
     # A large subtree is cut into parts, and so are its searches; each part meets each.
-    joined = routed.join(sizes, "subtree")
-    own = F.pmod(F.xxhash64("word"), F.when(F.col("searches"), F.col("wanted_parts")).otherwise(F.col("held_parts")))
-    others = F.when(F.col("searches"), F.col("held_parts")).otherwise(F.col("wanted_parts"))
-    dealt = joined.select("word", "n", "subtree", "searches", own.alias("own"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
-    held = F.when(F.col("searches"), F.col("other")).otherwise(F.col("own")).alias("held_part")
-    wanted = F.when(F.col("searches"), F.col("own")).otherwise(F.col("other")).alias("wanted_part")
-    found = dealt.groupBy("subtree", held, wanted).applyInPandas(_search_part, "word string, n long, near string, near_n long")
-    return found.where(F.levenshtein("word", "near", 1) == 1)
+    sizes = keyed.groupBy(F.col("own").alias("subtree")).agg(F.count("*").alias("words"))
+    wanted = reduce(DataFrame.unionByName, [
+        sizes.select((F.col("subtree") + F.lit(step)).alias("subtree"), F.col("words").alias("wanted")) for step in steps
+    ]).groupBy("subtree").agg(F.sum("wanted").alias("wanted"))
+    parts = [F.ceil(F.col(name) / part_words).cast("int").alias(f"{name}_parts") for name in ("words", "wanted")]
+    sizes = work.keep(sizes.join(wanted, "subtree").select("subtree", *parts), "subtrees")
+    searches = F.col("step").isNotNull()
+    mine = F.pmod(F.xxhash64("word"), F.when(searches, F.col("wanted_parts")).otherwise(F.col("words_parts")))
+    theirs = F.when(searches, F.col("words_parts")).otherwise(F.col("wanted_parts"))
+    dealt = rows.join(sizes, "subtree").select("word", "n", "subtree", "step", mine.alias("mine"), F.explode(F.sequence(F.lit(0), theirs - 1)).alias("other"))
+    held_part = F.when(F.col("step").isNull(), F.col("mine")).otherwise(F.col("other")).alias("held_part")
+    wanted_part = F.when(F.col("step").isNull(), F.col("other")).otherwise(F.col("mine")).alias("wanted_part")
+    found = dealt.groupBy("subtree", held_part, wanted_part).applyInPandas(
+        _search_part, "word string, n long, near string, near_n long, step long"
+    )
+    once = found.where("step <> 0 OR word < near").where(F.levenshtein("word", "near", 1) == 1)
+    there = F.struct("word", "n", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return once.select(F.inline(F.array(there, back)))
 
 
 def text_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id`` and ``word`` for every run of Latin letters in the whole texts, A-Z lower-cased; a null text has none."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    runs = F.split(F.translate(F.col(text), upper, upper.lower()), f"[^{LETTERS}]+")
+    runs = F.split(lower_ascii(F.col(text)), f"[^{LETTERS}]+")
     return docs.select("doc_id", F.explode(runs).alias("word")).where("word <> ''")
 
 
