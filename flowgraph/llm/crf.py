@@ -72,12 +72,18 @@ class LinearChainCrf:
 def fit_crf(
     sequences: list[Tokens], labels: list[list[str]], steps: int = 150, rate: float = 0.2, penalty: float = 0.02
 ) -> LinearChainCrf:
-    """Maximise the penalised likelihood of ``labels`` by gradient steps with a rate for each weight (Adam)."""
+    """Maximise the penalised likelihood of ``labels`` by gradient steps with a rate for each weight (Adam).
+
+    Without labelled words, every word is outside.
+    """
     names = [OUTSIDE, *sorted({label for row in labels for label in row} - {OUTSIDE})]
     features = {name: i for i, name in enumerate(sorted({f for row in sequences for token in row for f in token}))}
     pairs = [(row, tags) for row, tags in zip(sequences, labels) if row]
     count, longest, size = len(pairs), max((len(row) for row, _ in pairs), default=0), len(names)
 
+    if not pairs:
+        return LinearChainCrf(names, features, np.zeros((len(features), size)), np.zeros((size, size)))
+
     seen = np.zeros((count, longest, len(features)), dtype=np.float32)
     gold = np.zeros((count, longest), dtype=np.int64)
     real = np.zeros((count, longest), dtype=bool)

@@ -13,12 +13,15 @@ many groups can join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowgraph.llm.tokens import encoder
 from flowgraph.llm.workspace import Workspace
@@ -30,29 +33,41 @@ GROUP_PIECES = 100_000
 #: Sequence numbers are made of the round, the group and the sequence inside the group.
 GROUP_BITS, ROUND_BITS = 17, 56
 
+#: Texts that a task turns into ids at a time.
+TEXTS_AT_ONCE = 100
+PIECE_TYPES = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int32(), "ids": pa.binary()}
 PACKED = "key long, length int, sequence_id long, offset int, opened boolean"
 
 
-def cut_tokens(text: Column, tokenizer: str, capacity: int) -> Column:
-    """The ids of ``text`` and an end id, in pieces; each piece as unsigned little-endian 32-bit numbers.
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+    """The ids of every text and an end id, in pieces of at most ``capacity``.
 
-    Only documents longer than ``capacity`` are cut.  All pieces but the first
-    are full.  A null text is an empty one.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
+    it), ``length`` and ``ids``, unsigned little-endian 32-bit numbers.  Only
+    documents longer than ``capacity`` are cut.  All pieces but the first are
+    full.  A null text is an empty one.
     """
 
-    @F.pandas_udf("array<binary>")
-    def cut(texts: pd.Series) -> pd.Series:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).ids
-
-        def pieces(text: str | None) -> list[bytes]:
-            ids = np.append(encode(text or ""), np.array(END_ID, dtype="<u4"))
-            first = len(ids) % capacity or capacity
-            starts = [0, *range(first, len(ids), capacity)]
-            return [ids[start:stop].tobytes() for start, stop in zip(starts, [*starts[1:], len(ids)])]
-
-        return pd.Series([pieces(text) for text in texts])
-
-    return cut(text)
+        for batch in batches:
+            # Few texts at a time become Python objects, and their pieces leave before the next are read.
+            for first_row in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first_row, TEXTS_AT_ONCE)
+                pieces = []
+                for row, text in enumerate(part.column("text")):
+                    ids = np.append(encode(text.as_py() or ""), np.array(END_ID, dtype="<u4"))
+                    first = len(ids) % capacity or capacity
+                    starts = [0, *range(first, len(ids), capacity)]
+                    for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+                        pieces.append((row, piece, start, stop - start, ids[start:stop].tobytes()))
+                rows, *columns = zip(*pieces)
+                arrays = [part.column("doc_id").take(pa.array(rows)), *map(pa.array, columns, PIECE_TYPES.values())]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *PIECE_TYPES])
+
+    types = [T.IntegerType(), T.LongType(), T.IntegerType(), T.BinaryType()]
+    schema = T.StructType([docs.schema["doc_id"], *map(T.StructField, PIECE_TYPES, types)])
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -175,16 +190,12 @@ def pack_documents(
     less is enough.  Repeated rows are packed as often as they occur.
     """
     work = Workspace(docs.sparkSession, "packing")
-    cut = docs.select("doc_id", cut_tokens(F.col("text"), tokenizer, capacity).alias("pieces"))
-    first = F.octet_length(F.get("pieces", F.lit(0))) / 4
-    pieces = cut.select("doc_id", first.cast("int").alias("first"), F.posexplode("pieces").alias("piece", "ids"))
-    start = F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * F.lit(capacity).cast("long"))
-    pieces = pieces.select(
+    pieces = cut_documents(docs, tokenizer, capacity).select(
         F.monotonically_increasing_id().alias("key"),
         "doc_id",
         "piece",
-        start.alias("start"),
-        (F.octet_length("ids") / 4).cast("int").alias("length"),
+        "start",
+        "length",
         (F.col("ids") if content is None else content).alias("content"),
     )
     pieces = work.keep(pieces, "pieces")

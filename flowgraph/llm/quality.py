@@ -6,10 +6,10 @@ each host, and lines above the host's limit are removed.  A document that
 loses nearly all of its words that way is depleted and rejected, as are
 documents that fail the rules on their own words.
 
-Two choices keep good documents, so that a popular text is left to
-deduplication instead of vanishing with all its copies: copies of one text
-count once, and a long line has a higher limit, as edited copies of an article
-share its paragraphs.
+Copies of one text count once, so that a popular text is left to deduplication
+instead of vanishing with all its copies.  The limit is a share of the host's
+texts: what the versions of one article share stays below it on a host with
+many others, and what most pages of a host share is above it.
 """
 
 from __future__ import annotations
@@ -90,21 +90,16 @@ def judge_documents(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     min_line_docs: int = 20,
-    line_share: float = 0.005,
-    long_line_chars: int = 200,
-    long_line_docs: int = 1_000,
-    long_line_share: float = 0.02,
+    line_share: float = 0.02,
     max_removed_percent: int = 80,
 ) -> DataFrame:
     """Judge every document by its own words and by the boilerplate lines of its host.
 
     ``docs`` needs ``doc_id``, ``text`` and the ``host`` column.  A line is
     boilerplate where more than ``line_share`` of the host's different texts
-    hold it, and more than ``min_line_docs``.  If it has more than
-    ``long_line_chars`` characters, more than ``long_line_share`` of the texts
-    or more than ``long_line_docs`` must hold it as well.  Lines are compared
-    without ASCII white space at their ends and with A-Z lower-cased; rows
-    without a host form one host.
+    hold it, and more than ``min_line_docs``, however long it is.  Lines are
+    compared without ASCII white space at their ends and with A-Z lower-cased;
+    rows without a host form one host.
 
     Returns one row per input row, without its text: ``doc_id``, ``version`` (a
     hash of text and host, for rows that share an id), ``measures`` (see
@@ -123,20 +118,15 @@ def judge_documents(
         .where(F.col("line") != "")
     )
     chars = F.length(F.regexp_replace("line", BLANK_RUN, "")).alias("chars")
-    is_long = (F.length("line") > long_line_chars).alias("is_long")
-    lines = work.keep(
-        lines.select("doc_id", "version", "host", "pos", chars, is_long, *wide_hash(F.col("line"))), "lines"
-    )
+    lines = work.keep(lines.select("doc_id", "version", "host", "pos", chars, *wide_hash(F.col("line"))), "lines")
 
     texts = docs.groupBy("host").agg(F.countDistinct("version").alias("texts"))
-    often = (F.col("holders") > F.col("texts") * long_line_share) | (F.col("holders") > long_line_docs)
     frequent = (
-        lines.groupBy("host", "is_long", *HASH)
+        lines.groupBy("host", *HASH)
         .agg(F.countDistinct("version").alias("holders"))
         .where(F.col("holders") > min_line_docs)
         .join(texts, "host")
         .where(F.col("holders") > F.col("texts") * line_share)
-        .where(~F.col("is_long") | often)
     )
     # Written first, so that adaptive execution can split the join where one line fills a partition.
     frequent = work.keep(frequent.select("host", *HASH), "frequent")

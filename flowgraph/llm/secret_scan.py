@@ -103,16 +103,21 @@ def common_words(docs: DataFrame, count: int = 5_000) -> list[str]:
 class SecretForest:
     """The trained forest with what its features need."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     dictionary: frozenset[str]
     near: list[str]
     path_parts: list[str]
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """``findings`` (``value``, ``before``, ``after``, ``path``) with ``probability`` that it is a secret."""
+        """``findings`` (``value``, ``before``, ``after``, ``path``) with ``probability`` that it is a secret.
+
+        A forest trained on nothing gives null.
+        """
+        if self.forest is None:
+            return findings.withColumn("probability", F.lit(None).cast("double"))
         vector = array_to_vector(finding_features(self.dictionary, self.near, self.path_parts))
         scored = self.forest.transform(findings.withColumn("features", vector))
-        return scored.withColumn("probability", F.get(vector_to_array("chances"), F.lit(1))).drop(
+        return scored.withColumn("probability", F.coalesce(F.get(vector_to_array("chances"), F.lit(1)), F.lit(0.0))).drop(
             "features", "votes", "chances", "verdict"
         )
 
@@ -186,8 +191,11 @@ def train_forest(
         F.col("is_secret").cast("double").alias("label"),
     )
     # A bounded sample fits one partition, and its order then does not depend on the cluster.
+    chosen = sample.coalesce(1).collect()
+    if not chosen:
+        return SecretForest(None, known, near, path_parts)
     rows = sample.sparkSession.createDataFrame(
-        sample.coalesce(1).collect(), T.StructType(sample.schema.fields)
+        chosen, T.StructType(sample.schema.fields)
     ).coalesce(1)
     learner = RandomForestClassifier(
         numTrees=trees, maxDepth=6, seed=7, rawPredictionCol="votes", probabilityCol="chances", predictionCol="verdict"
@@ -199,8 +207,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, dictionary: list[str], pa
     """One row per candidate in ``docs`` (``doc_id``, ``text`` and the column ``path``).
 
     Columns: ``doc_id``, ``start``, ``end`` (exclusive), ``value`` and
-    ``probability`` that it is a secret.  A document without candidates has no
-    row.
+    ``probability`` that it is a secret (null without labelled findings).  A
+    document without candidates has no row; of repeated rows each has its own.
     """
     found = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.explode(candidates(F.col("text"))).alias("found"))
     forest = train_forest(labelled, dictionary)

@@ -28,11 +28,11 @@ class TextEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        # One of the two is loaded, as every Python worker keeps its own.
         self.fast = self._fast_encoding(spec) if self._is_plain(spec) else None
-        self.special = [token["content"] for token in spec["added_tokens"]]
+        self.tokenizer = None if self.fast else Tokenizer.from_file(path)
 
     @staticmethod
     def _is_plain(spec: dict) -> bool:
@@ -41,6 +41,8 @@ class TextEncoder:
             return False
         if splitter["add_prefix_space"] or not splitter["use_regex"] or model["ignore_merges"] or model["dropout"]:
             return False
+        if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"]):
+            return False
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         ids = [model["vocab"][left + right] for left, right in pairs]
         return ids == sorted(ids)
@@ -54,13 +56,13 @@ class TextEncoder:
             for token, number in spec["model"]["vocab"].items()
             if token not in special
         }
-        return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned, little-endian 32-bit numbers."""
-        if self.fast is None or any(token in text for token in self.special):
+        if self.fast is None:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return np.array(self.fast.encode_ordinary(text), dtype="<u4")
+        return np.array(self.fast.encode(text, allowed_special="all"), dtype="<u4")
 
 
 @cache

@@ -95,18 +95,23 @@ def lexical_features(url: Column, suffix_share: Column, suffix_count: Column) ->
 class UrlModel:
     """The trained trees and the suffix statistics of the labelled addresses."""
 
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None
     suffixes: DataFrame
     base: float
 
     def score(self, pages: DataFrame) -> DataFrame:
-        """``pages`` (with a column ``url``) with ``block_probability``; a null address is an empty one."""
+        """``pages`` (with a column ``url``) with ``block_probability``; a null address is an empty one.
+
+        Trees trained on nothing give null.
+        """
+        if self.trees is None:
+            return pages.withColumn("block_probability", F.lit(None).cast("double"))
         url = F.coalesce(F.col("url"), F.lit(""))
         joined = pages.withColumn("suffix", host_suffix(url_host(url))).join(self.suffixes, "suffix", "left")
         share = (F.coalesce("blocked", F.lit(0)) + self.base) / (F.coalesce("seen", F.lit(0)) + 1)
         features = array_to_vector(lexical_features(url, share, F.log1p(F.coalesce("seen", F.lit(0)))))
         scored = self.trees.transform(joined.withColumn("features", features))
-        return scored.withColumn("block_probability", F.get(vector_to_array("chances"), F.lit(1))).drop(
+        return scored.withColumn("block_probability", F.coalesce(F.get(vector_to_array("chances"), F.lit(1)), F.lit(0.0))).drop(
             "suffix", "blocked", "seen", "features", "votes", "chances", "guess"
         )
 
@@ -130,6 +135,8 @@ def train_url_model(labelled: DataFrame, max_rows: int = 5_000, trees: int = 12)
     )
     # A bounded sample fits one partition, and its order then does not depend on the cluster.
     ordered = sorted(sample.collect(), key=lambda row: (row["url"], row["label"]))
+    if not ordered:
+        return UrlModel(None, suffixes, base)
     local = sample.sparkSession.createDataFrame(ordered, T.StructType(sample.schema.fields)).coalesce(1)
     learner = GBTClassifier(maxIter=trees, maxDepth=4, seed=7, predictionCol="guess")
     learner = learner.setRawPredictionCol("votes").setProbabilityCol("chances")
@@ -139,6 +146,8 @@ def train_url_model(labelled: DataFrame, max_rows: int = 5_000, trees: int = 12)
 def filter_urls(pages: DataFrame, rules: list[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """Judge ``pages`` (``page_id``, ``url``): the longest fitting rule decides, else the trees.
 
+    Without labelled addresses, the trees allow all.
+
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (``allow`` or
     ``block``) and ``block_probability``.
     """

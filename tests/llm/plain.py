@@ -47,6 +47,27 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def quality_verdicts(docs: dict, min_words: int, min_line_docs: int, line_share: float) -> dict:
+    """``{doc_id: kept}`` for ``{doc_id: (text, host)}``; a line counts once for each different text of a host."""
+    texts, holders = defaultdict(set), defaultdict(set)
+
+    def key(line: str) -> str:
+        return line.strip(BLANKS).translate(UPPER)
+
+    for text, host in docs.values():
+        texts[host].add(text)
+        for line in text.split("\n"):
+            holders[host, key(line)].add(text)
+    verdicts = {}
+    for doc, (text, host) in docs.items():
+        words, _, _, _, repeated = measures(text)
+        limit = max(min_line_docs, line_share * len(texts[host]))
+        lines = [line for line in text.split("\n") if key(line) and len(holders[host, key(line)]) > limit]
+        removed, total = (sum(len(word) for word in part.split()) for part in ("\n".join(lines), text))
+        verdicts[doc] = words >= min_words and 100 * repeated <= 50 * words and 100 * removed <= 80 * total
+    return verdicts
+
+
 def contamination(docs: dict, items: list[tuple], window: int = 10) -> dict:
     """``{doc_id: (n_words, n_hit, item ids)}``"""
 

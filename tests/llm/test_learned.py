@@ -200,3 +200,26 @@ def test_address_rules_match_plain_version_and_trees_do_the_rest(spark):
         assert found[i]["verdict"] == rule[1] if rule else found[i]["verdict"] in ("allow", "block")
     assert [found[len(urls) - 4 + i]["verdict"] for i in range(4)] == ["block", "block", "allow", "allow"]
     assert filter_urls(pages.where("false"), [], model).collect() == []
+
+
+def test_nothing_labelled_gives_no_scores_and_no_crash(spark, odd_docs, no_docs):
+    findings = spark.createDataFrame([], "value string, before array<string>, after array<string>, path string, is_secret int")
+    # Made up for the test: a credential in a text.
+    docs = spark.createDataFrame([(1, "password = aB3dE6gH9jK2mN5p", "src")], "doc_id long, text string, source string")
+    assert {row["probability"] for row in scan_secrets(docs, findings, []).collect()} == {None}
+    assert scan_secrets(no_docs, findings, common_words(no_docs)).collect() == []
+    pages = spark.createDataFrame([(1, "http://a.example/x"), (2, None)], "page_id long, url string")
+    model = train_url_model(spark.createDataFrame([], "url string, blocked int"))
+    assert {row["verdict"] for row in filter_urls(pages, [], model).collect()} == {"allow"}
+    spans = spark.createDataFrame([], "text string, spans array<struct<start:int,end:int,kind:string>>")
+    assert len(find_personal_data(odd_docs, spans).collect()) == odd_docs.count()
+
+
+def test_one_labelled_class_is_enough(spark):
+    rows = [(f"aB3dE6gH9jK2mN5p{n}", ["password", "="], ["x"], "", 0) for n in range(9)]
+    findings = spark.createDataFrame(rows, "value string, before array<string>, after array<string>, path string, is_secret int")
+    docs = spark.createDataFrame([(1, "password = aB3dE6gH9jK2mN5p", "src")], "doc_id long, text string, source string")
+    assert all(row["probability"] == 0 for row in scan_secrets(docs, findings, []).collect())
+    labelled = spark.createDataFrame([(f"http://a{n}.example/x", 0) for n in range(9)], "url string, blocked int")
+    pages = spark.createDataFrame([(1, "http://a.example/x")], "page_id long, url string")
+    assert [row["verdict"] for row in filter_urls(pages, [], train_url_model(labelled)).collect()] == ["allow"]

@@ -1,5 +1,7 @@
 """Line dedup and quality rules against plain Python."""
 
+import random
+
 import plain
 from pyspark.sql import functions as F
 
@@ -84,5 +86,27 @@ def test_long_notices_are_boilerplate_and_edited_copies_of_an_article_are_not(sp
     judged = {row["doc_id"]: row for row in judge_documents(docs).where("doc_id < 1000").collect()}
     assert all(judged[n]["depleted"] and not judged[n]["kept"] and judged[n]["removed"] == [0] for n in range(30))
     assert all(judged[100 + n]["kept"] for n in range(30))
-    many = judge_documents(docs, long_line_docs=29).where("doc_id BETWEEN 100 AND 129")
-    assert {row["depleted"] for row in many.collect()} == {True}
+
+
+def test_verdicts_match_plain_version(spark):
+    # Made-up hosts with footers of 5 to 400 characters, held by some or by most of their pages.
+    chance = random.Random(4)
+    footers = [" ".join(f"{word}{n}" for n in range(words)) for word, words in [("a", 2), ("legal", 60), ("menu", 9)]]
+    rows = []
+    for doc in range(300):
+        own = [f"Page {doc} tells of item {doc * line} and no other" for line in range(chance.choice([0, 1, 8]))]
+        parts = own + [f"  {footer.upper()}\t" for footer in footers if chance.random() < 0.4]
+        rows.append((doc, "\n".join(parts), f"host{doc % 3}"))
+    rows += rows[:20]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"min_words": 5, "min_line_docs": 10, "line_share": 0.35}
+    judged = {row["doc_id"]: row["kept"] for row in judge_documents(docs, **options).collect()}
+    expected = plain.quality_verdicts({row[0]: row[1:] for row in rows}, **options)
+    assert judged == expected and 50 < sum(judged.values()) < 250
+
+
+def test_repeated_rows_count_their_lines_once(spark):
+    line = "a line of more than twenty characters"
+    docs = spark.createDataFrame([(n, line) for n in (1, 1, 2, 3)], "doc_id long, text string")
+    removed = [(row["row"]["doc_id"], row["removed"]) for row in mark_repeated_lines(docs).collect()]
+    assert sorted(removed) == [(1, [0]), (1, [0]), (2, [0]), (3, [])]
