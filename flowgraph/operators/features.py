@@ -292,16 +292,23 @@ def ordinal_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def apply_ordinal(df: DataFrame, vocab: DataFrame, columns: Sequence[str], suffix: str = "_code") -> DataFrame:
-    """Replace each column's category by its train code (0 when unseen) via joins on the value."""
-    out = df
+    """Replace the columns' categories by their train codes (0 when unseen), in columns with ``suffix``.
+
+    Texts are hashed to 128 bits before any shuffle, and each line looks its
+    categories up with these keys; the texts themselves are left out.
+    """
+    if not columns:
+        return df
+
+    def key(column: Column) -> Column:
+        text = missing_as_nan(column)
+        return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+    keyed = vocab.select("column_name", key(F.col("category")).alias("key"), "code")
+    out = df.withColumns({f"_{c}": key(F.col(c)) for c in columns}).drop(*columns)
     for c in columns:
-        v = vocab.filter(F.col("column_name") == c).select(
-            F.col("category").alias(f"_{c}_cat"), F.col("code").alias(f"{c}{suffix}")
-        )
-        out = out.withColumn(f"_{c}_cat", missing_as_nan(F.col(c))).join(v, f"_{c}_cat", "left")
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(0)).cast("long")).drop(
-            f"_{c}_cat"
-        )
+        codes = keyed.where(F.col("column_name") == c).select(F.col("key").alias(f"_{c}"), F.col("code").alias(f"{c}{suffix}"))
+        out = out.join(codes, f"_{c}", "left").drop(f"_{c}").withColumn(f"{c}{suffix}", F.coalesce(f"{c}{suffix}", F.lit(0)).cast("long"))
     return out
 
 

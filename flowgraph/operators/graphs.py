@@ -93,9 +93,13 @@ LINE_BLOCK = 10_000
 
 
 def index_nodes(nodes: DataFrame, group: Sequence[str], order: str = "node_id") -> DataFrame:
-    """0-based local index of each node within its snapshot, by ``order``."""
-    w = Window.partitionBy(*group).orderBy(order)
-    return nodes.withColumn("node_idx", (F.row_number().over(w) - 1).cast("int"))
+    """0-based local index of each node within its snapshot, by ``order``.
+
+    Nodes are ranked in ranges of all snapshots' nodes, so a snapshot with very
+    many hosts is sorted by several tasks.
+    """
+    ranked = rank_sorted(nodes, list(group), [order], out="node_idx")
+    return ranked.withColumn("node_idx", (F.col("node_idx") - 1).cast("int"))
 
 
 def number_edges(flows: DataFrame, group: Sequence[str], order: Sequence[str] = ("ts", "file_id", "line_no")) -> DataFrame:
@@ -127,36 +131,69 @@ def attach_endpoint_index(edges: DataFrame, nodes: DataFrame, group: Sequence[st
     return e.join(n.withColumnsRenamed({"ip": "dst_ip", "node_idx": "dst_idx"}), [*group, "dst_ip"], "left")
 
 
+def edge_table(
+    flows: DataFrame,
+    nodes: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    attributes: Sequence[Column | str],
+) -> DataFrame:
+    """One directed edge per flow: its place in the snapshot, the ids and indexes of its endpoints, and ``attributes``.
+
+    ``flows`` has a unique ``row_id``.  Places and indexes are found on narrow
+    rows, which the attributes join once.
+    """
+    keys = flows.select("row_id", *group, "src_ip", "dst_ip", *order)
+    placed = attach_endpoint_index(number_edges(keys, group, order), nodes, group)
+    placed = placed.select(
+        "row_id", *group, "edge_idx", node_id(F.col("src_ip")).alias("src_id"), node_id(F.col("dst_ip")).alias("dst_id"),
+        "src_idx", "dst_idx", "src_ip", "dst_ip",
+    )
+    return placed.join(flows.select("row_id", *attributes), "row_id").drop("row_id")
+
+
 def sequence_index(graphs: DataFrame, split_col: str = "split") -> DataFrame:
     """0-based position of each snapshot in its split's time-ordered graph sequence."""
     w = Window.partitionBy(split_col).orderBy("snapshot_ts")
     return graphs.withColumn("seq_idx", (F.row_number().over(w) - 1).cast("int"))
 
 
-def pack_graphs(nodes: DataFrame, edges: DataFrame, group: Sequence[str], with_subnet: bool = True) -> DataFrame:
-    """One record per snapshot with node and edge arrays in index order."""
-    node_fields = [F.col("node_idx"), F.col("node_id"), F.col("x")]
-    if with_subnet:
-        node_fields.append(F.col("subnet_id"))
-    packed_nodes = nodes.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(*node_fields))).alias("_n"))
-    packed_edges = edges.groupBy(*group).agg(
-        F.sort_array(
-            F.collect_list(F.struct("edge_idx", "src_idx", "dst_idx", "edge_attr", "label_id"))
-        ).alias("_e")
-    )
-    g = packed_nodes.join(packed_edges, list(group))
-    cols = {
-        "n_id": F.transform("_n", lambda s: s["node_id"]),
-        "x": F.transform("_n", lambda s: s["x"]),
-        "edge_index": F.array(
-            F.transform("_e", lambda s: s["src_idx"]), F.transform("_e", lambda s: s["dst_idx"])
-        ),
-        "edge_attr": F.transform("_e", lambda s: s["edge_attr"]),
-        "edge_labels": F.transform("_e", lambda s: s["label_id"]),
-    }
-    if with_subnet:
-        cols["subnet_id"] = F.transform("_n", lambda s: s["subnet_id"])
-    return g.withColumns(cols).drop("_n", "_e")
+#: Nodes or edges in one part of a packed graph.
+PART_ROWS = 10_000
+
+
+def node_parts(nodes: DataFrame, group: Sequence[str], size: int = PART_ROWS) -> DataFrame:
+    """Node arrays in index order, ``size`` nodes a row: ``part`` (from 0), ``n_id``, ``x`` and, if there, ``subnet_id``."""
+    names = {"node_id": "n_id", "x": "x"} | ({"subnet_id": "subnet_id"} if "subnet_id" in nodes.columns else {})
+    return _in_parts(nodes, group, "node_idx", names, size)
+
+
+def edge_parts(edges: DataFrame, group: Sequence[str], size: int = PART_ROWS) -> DataFrame:
+    """Edge arrays in index order, ``size`` edges a row: ``part``, ``src``, ``dst``, ``edge_attr`` and ``edge_labels``."""
+    names = {"src_idx": "src", "dst_idx": "dst", "edge_attr": "edge_attr", "label_id": "edge_labels"}
+    return _in_parts(edges, group, "edge_idx", names, size)
+
+
+def _in_parts(rows: DataFrame, group: Sequence[str], index: str, names: dict[str, str], size: int) -> DataFrame:
+    part = F.floor(F.col(index) / size).cast("int").alias("part")
+    held = rows.groupBy(*group, part).agg(F.sort_array(F.collect_list(F.struct(index, *names))).alias("_rows"))
+    return held.select(*group, "part", *[F.col(f"_rows.{name}").alias(out) for name, out in names.items()])
+
+
+def pack_graphs(node_parts: DataFrame, edge_parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One record per snapshot with node and edge arrays in index order, joined from their parts.
+
+    A record holds a whole snapshot.  Where snapshots may outgrow a record, load
+    the parts instead.
+    """
+
+    def joined(parts: DataFrame) -> DataFrame:
+        names = [name for name in parts.columns if name not in (*group, "part")]
+        held = parts.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("part", *names))).alias("_parts"))
+        return held.select(*group, *[F.flatten(F.col(f"_parts.{name}")).alias(name) for name in names])
+
+    packed = joined(node_parts).join(joined(edge_parts), list(group))
+    return packed.withColumn("edge_index", F.array("src", "dst")).drop("src", "dst")
 
 
 # ---------------------------------------------------------------- subnets

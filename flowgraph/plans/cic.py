@@ -4,7 +4,7 @@ A profile fixes the dataset, the splitter, the fill policy and the node
 features.  Stages are computed on demand and every stage that later stages
 reuse is written under the job's output folder and read back, so a stage is
 computed once and later plans start from files instead of a long lineage.
-Reruns overwrite the same folders.
+Each run writes a new version of the outputs and publishes it at its end.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgraph.functions import lenient_number, node_id, privileged, sanitize_vector
+from flowgraph.functions import lenient_number, privileged, sanitize_vector
 from flowgraph.operators import features as feat
 from flowgraph.operators import graphs as gr
 from flowgraph.operators import snapshots as snap
@@ -26,6 +26,7 @@ from flowgraph.session import job_dir
 from flowgraph.sources.catalog import FileCatalog
 from flowgraph.sources.folders import staged
 from flowgraph.sources.tables import cic_flows
+from flowgraph.sources.versions import VersionedFolder
 
 PACKET_FEATURE = "tot_fwd_pkts"
 
@@ -56,7 +57,8 @@ class CicBuild:
         self.spark = spark
         self.data_dir = data_dir
         self.profile = profile
-        self.out = out_dir or job_dir(spark, data_dir, profile.name)
+        self.versions = VersionedFolder(spark, out_dir or job_dir(spark, data_dir, profile.name))
+        self.out = self.versions.new()
 
     def path(self, *parts: str) -> str:
         return join_path(self.out, *parts)
@@ -181,7 +183,7 @@ class CicBuild:
     @cached_property
     def flat(self) -> DataFrame:
         """The written flat feature table (scaled features, one row per kept flow)."""
-        scaled = self.scaler.apply(self.filled)
+        scaled = self.scaler.apply(self.filled).withColumn("row_id", F.monotonically_increasing_id())
         table = write_and_read(self.spark, scaled, self.path("flat_features"), ["split"])
         write_table(feature_names_table(self.spark, self.feature_names), self.path("feature_names"))
         return table
@@ -193,11 +195,13 @@ class CicBuild:
         return write_and_read(self.spark, gr.subnet_vocabulary(train), self.path("state", "subnets"))
 
     def write_state(self) -> None:
+        """Write all fitted tables, then let later jobs find them."""
         write_table(self.codes, self.path("state", "labels"))
         write_table(self.scaler.table(self.spark), self.path("state", "feature_stats"))
         if self.clamp is not None:
             write_table(self.clamp.table(self.spark), self.path("state", "clamp_bounds"))
         _ = self.subnets
+        self.versions.publish(self.out, "state")
 
     # ------------------------------------------------------------ graphs
     @cached_property
@@ -215,20 +219,24 @@ class CicBuild:
 
     @cached_property
     def edges(self) -> DataFrame:
-        e = gr.number_edges(self.flat, self.group)
-        e = e.withColumns({"src_id": node_id(F.col("src_ip")), "dst_id": node_id(F.col("dst_ip"))})
-        e = gr.attach_endpoint_index(e, self.nodes, self.group)
-        e = e.withColumn("edge_attr", sanitize_vector(F.col("features")))
-        e = e.select(
-            "split", "snapshot_ts", "edge_idx", "file_id", "line_no", "src_id", "dst_id",
-            "src_idx", "dst_idx", "label_id", "src_ip", "dst_ip", "edge_attr",
-        )
+        attributes = ["label_id", sanitize_vector(F.col("features")).alias("edge_attr")]
+        flows = self.flat.withColumns({"_file": F.col("file_id"), "_line": F.col("line_no")})
+        e = gr.edge_table(flows, self.nodes, self.group, ("ts", "_file", "_line"), ["file_id", "line_no", *attributes])
         return write_and_read(self.spark, e, self.path("graph_edges"), ["split"])
 
+    @cached_property
+    def graph_parts(self) -> tuple[DataFrame, DataFrame]:
+        """Node arrays and edge arrays of every snapshot, in parts of bounded size."""
+        nodes, edges = gr.node_parts(self.nodes, self.group), gr.edge_parts(self.edges, self.group)
+        return (
+            write_and_read(self.spark, nodes, self.path("graph_node_parts"), ["split"]),
+            write_and_read(self.spark, edges, self.path("graph_edge_parts"), ["split"]),
+        )
+
     @cached_property
     def graphs(self) -> DataFrame:
-        packed = gr.pack_graphs(self.nodes, self.edges, self.group, with_subnet=True)
-        packed = gr.sequence_index(packed)
+        """One record per snapshot; made on request only, as a record grows with its snapshot."""
+        packed = gr.sequence_index(gr.pack_graphs(*self.graph_parts, self.group))
         return write_and_read(self.spark, packed, self.path("graphs"), ["split"])
 
     @cached_property
@@ -243,11 +251,12 @@ class CicBuild:
         return g.select("split", "snapshot_ts", "seq_idx", "n_nodes", "n_edges", "n_self_loops")
 
     def run(self) -> DataFrame:
-        """The whole job: flat features, state, node/edge tables and packed graphs; returns the summary."""
+        """The whole job: flat features, state, node and edge tables and graph parts; returns the summary."""
         _ = self.flat
         self.write_state()
-        _ = self.graphs
+        _ = self.graph_parts
         write_table(self.graph_index, self.path("graph_index"))
+        self.versions.publish(self.out, "dataset")
         return self.summary()
 
     def summary(self) -> DataFrame:

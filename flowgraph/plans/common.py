@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing whatever an earlier run left at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write Parquet to the new folder ``path``."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -35,6 +35,7 @@ from flowgraph.sources import manifest as mf
 from flowgraph.sources.catalog import FileCatalog
 from flowgraph.sources.folders import staged
 from flowgraph.sources.tables import CIC_DATASETS, capture_files, cic_flows, iscx_flows
+from flowgraph.sources.versions import VersionedFolder
 
 
 def _cic(spark: SparkSession, data_dir: str, datasets=CIC_DATASETS) -> CicIngest:
@@ -76,14 +77,12 @@ def iscx_file_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def cic_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean CIC flows of all three datasets; writes the clean table by dataset and the rejects."""
     ing = _cic(spark, data_dir)
-    clean_path = job_dir(spark, data_dir, "ingest", "cic_clean")
-    write_table(ing.clean(), clean_path, ["dataset"])
-    write_table(
-        ing.rejected.select("dataset", "file_id", "line_no", "reason"),
-        job_dir(spark, data_dir, "ingest", "cic_rejected"),
-        ["dataset"],
-    )
-    return spark.read.parquet(clean_path).select(
+    versions = VersionedFolder(spark, job_dir(spark, data_dir, "cic_ingest"))
+    version = versions.new()
+    write_table(ing.clean(), f"{version}/clean", ["dataset"])
+    write_table(ing.rejected.select("dataset", "file_id", "line_no", "reason"), f"{version}/rejected", ["dataset"])
+    versions.publish(version, "flows")
+    return spark.read.parquet(f"{version}/clean").select(
         "dataset", "file_id", "line_no", "ts", "snapshot_ts", "src_ip", "dst_ip", "label", "label_id"
     )
 
@@ -91,12 +90,12 @@ def cic_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def iscx_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ISCX flows; writes the clean table and the rejects."""
     ing = _iscx(spark, data_dir)
-    clean_path = job_dir(spark, data_dir, "ingest", "iscx_clean")
-    write_table(ing.clean(), clean_path)
-    write_table(
-        ing.rejected.select("file_id", "line_no", "reason"), job_dir(spark, data_dir, "ingest", "iscx_rejected")
-    )
-    return spark.read.parquet(clean_path)
+    versions = VersionedFolder(spark, job_dir(spark, data_dir, "iscx_ingest"))
+    version = versions.new()
+    write_table(ing.clean(), f"{version}/clean")
+    write_table(ing.rejected.select("file_id", "line_no", "reason"), f"{version}/rejected")
+    versions.publish(version, "flows")
+    return spark.read.parquet(f"{version}/clean")
 
 
 def flow_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +252,7 @@ def majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_snapshot_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CIC snapshot's most frequent attack class, or the majority class without attacks."""
     ing = _cic(spark, data_dir)
-    hist = snap.class_histogram(ing.kept, ing.codes)
+    hist = staged(snap.class_histogram(ing.kept, ing.codes), "histogram")
     return snap.dominant_label(hist, snap.majority_class(hist, ing.codes))
 
 
@@ -352,7 +351,10 @@ def infinity_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", "file_id", "line_no", feat.feature_array(ing.features, "none").alias("features")
     )
     bounds = feat.ClampBounds.fit(flows.filter(F.col("split") == sp.TRAIN), ing.features)
-    write_table(bounds.table(spark), job_dir(spark, data_dir, "darknet_chronological", "state", "clamp_bounds"))
+    versions = VersionedFolder(spark, job_dir(spark, data_dir, "darknet_chronological"))
+    version = versions.new()
+    write_table(bounds.table(spark), f"{version}/state/clamp_bounds")
+    versions.publish(version, "state")
     return bounds.apply(flows, F.col("split") == sp.TRAIN)
 
 
@@ -415,9 +417,9 @@ def fitted_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """NB15 test rows transformed with the saved state only; raises ``MissingState`` before it was exported."""
-    from flowgraph.plans.state import transform_with_saved_state
+    from flowgraph.plans.state import saved_state_dir, transform_with_saved_state
 
-    return transform_with_saved_state(spark, data_dir, _nb15(spark, data_dir).path("state"))
+    return transform_with_saved_state(spark, data_dir, saved_state_dir(_nb15(spark, data_dir).versions))
 
 
 def subnet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,6 +470,8 @@ def graph_sequence_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """NB15 graph sequence per split (nodes, edges and packed graphs written)."""
     b = _nb15(spark, data_dir)
     _ = b.graphs
+    write_table(b.graph_index, b.path("graph_index"))
+    b.versions.publish(b.out, "graphs")
     return b.graph_index
 
 

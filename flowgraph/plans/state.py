@@ -14,12 +14,21 @@ from flowgraph.operators.ingest import annotate_cic, cic_feature_columns
 from flowgraph.sources.catalog import FileCatalog
 from flowgraph.sources.folders import staged
 from flowgraph.sources.tables import cic_flows
+from flowgraph.sources.versions import MissingVersion, VersionedFolder
 
 
 class MissingState(FileNotFoundError):
     pass
 
 
+def saved_state_dir(versions: VersionedFolder) -> str:
+    """The folder of the state published last."""
+    try:
+        return os.path.join(versions.latest("state"), "state")
+    except MissingVersion as exc:
+        raise MissingState(str(exc)) from exc
+
+
 def load_state(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     path = os.path.join(state_dir, name)
     try:

@@ -30,6 +30,18 @@ def finished_tables(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if fs.exists(hadoop_path(f"{path}/{name}/_SUCCESS")))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly below ``path``; none if there is no such folder."""
+    target, fs = _resolve(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(target) if status.isFile()] if fs.exists(target) else []
+
+
+def write_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file; fails if it exists."""
+    target, fs = _resolve(spark, path)
+    fs.create(target, False).close()
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of its own and continue from the files.
 
