@@ -192,6 +192,11 @@ class CicIngest:
     def clean(self) -> DataFrame:
         return self.kept.select(*CIC_CLEAN_COLUMNS)
 
+    def write_verdicts(self) -> None:
+        """Write the judged lines without their features, so that codes, clean lines and rejects parse none again."""
+        columns = [name for name in CIC_CLEAN_COLUMNS if name != "label_id"]
+        self.annotated = staged(self.annotated.select(*columns, "reason", "fit_label"), "judged")
+
 
 def annotate_iscx(flows: DataFrame, catalog: FileCatalog) -> DataFrame:
     """All ISCX lines with binary label, parsed times, duration, snapshot and verdict."""

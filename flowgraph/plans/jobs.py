@@ -77,6 +77,7 @@ def iscx_file_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def cic_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean CIC flows of all three datasets; writes the clean table by dataset and the rejects."""
     ing = _cic(spark, data_dir)
+    ing.write_verdicts()
     versions = VersionedFolder(spark, job_dir(spark, data_dir, "cic_ingest"))
     version = versions.new()
     write_table(ing.clean(), f"{version}/clean", ["dataset"])

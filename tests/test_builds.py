@@ -108,18 +108,40 @@ def test_darknet_clamp_is_finite_and_bounded(spark, small_dir, tmp_path):
         assert c.lo2[i] <= c.lo1[i] and c.hi2[i] >= c.hi1[i]
 
 
-def test_iscx_summary_totals(spark, small_dir, tmp_path):
+def test_iscx_summary_totals_and_cut(spark, small_dir, tmp_path):
     b = iscx.IscxBuild(spark, small_dir, out_dir=str(tmp_path))
     summary = {r["split"]: r for r in b.run().collect()}
     assert set(summary) == {"train", "val", "test"}
     total = sum(r["normal_edges"] + r["attack_edges"] for r in summary.values())
     assert total == b.lines.count()
+    # Rows follow the repaired cut: train before it, val from it on, test untouched.
+    for row in b.resplit.select("snapshot_ts", "split_before", "split_after").distinct().collect():
+        early = b.cut_ts is not None and row["snapshot_ts"] < b.cut_ts
+        moved = {"test": "test"}.get(row["split_before"], "train" if early else "val")
+        assert row["split_after"] == (moved if b.cut_ts else row["split_before"])
+    # Edge attributes: byte totals, both packet totals, then the other features.
+    names = [row["feature"] for row in spark.read.parquet(b.path("edge_attr_names")).orderBy("position").collect()]
+    assert names[:5] == [*iscx.LEADING_NUMERIC, *iscx.PACKET_COLUMNS, b.feature_names[2]]
+    raw = b.lines.select("file_id", "line_no", "total_destination_packets").distinct()
+    edges = b.edges.join(raw, ["file_id", "line_no"])
+    assert edges.where("edge_attr[2] <> CAST(coalesce(nanvl(total_destination_packets, 0), 0) AS float)").count() == 0
+
+
+@pytest.mark.parametrize("job", ["ids2017", "darknet"])
+def test_other_jobs_run_end_to_end(spark, small_dir, tmp_path, job):
+    b = cic.build(spark, small_dir, job, out_dir=str(tmp_path))
+    edges = {row["split"]: 0 for row in b.run().select("split").distinct().collect()}
+    assert set(edges) == {"train", "val", "test"}
+    assert b.edges.where("src_idx IS NULL OR dst_idx IS NULL").count() == 0
+    assert b.graph_parts[1].selectExpr("sum(size(src))").first()[0] == b.flat.count()
+    assert b.versions.latest("dataset") == b.out
 
 
 def test_flow_classifier_beats_majority(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = models.flow_attack_classifier(spark, folder).collect()
-    train = spark.read.parquet(cic.build(spark, folder, "nb15").path("flat_features")).filter("split = 'train'")
+    version = cic.build(spark, folder, "nb15").versions.latest("flow_classifier")
+    train = spark.read.parquet(f"{version}/flat_features").filter("split = 'train'")
     major = train.groupBy("label_id").count().orderBy(F.desc("count"), "label_id").first()["label_id"]
     n = len(rows)
     acc = sum(r["label_id"] == r["predicted_label_id"] for r in rows) / n

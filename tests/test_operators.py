@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from flowgraph.functions import subnet_key
 from flowgraph.operators import features as feat
 from flowgraph.operators import graphs as gr
+from flowgraph.operators import snapshots as snap
 from flowgraph.operators import splits as sp
+from flowgraph.operators.ingest import cic_feature_columns
 from flowgraph.sources import manifest as mf
 
 T0 = dt.datetime(2026, 6, 1)
@@ -126,3 +128,28 @@ def test_target_block_is_the_last_complete_one(spark):
     none = spark.createDataFrame([(*block[:4], False) for block in blocks], schema)
     assert sp.choose_target_block(none).first()["block_id"] == 8
     assert sp.choose_target_block(none.where("block_id < 4")).first()["block_id"] == 3
+
+
+def test_iscx_files_follow_the_day_in_their_names(spark):
+    names = ["iscx/b_Jun14.csv", "iscx/a_Jun14.CSV", "iscx/Jun9_x.csv", "x/Jun12/none.csv", "iscx/tJun15Jun1.csv", "iscx/Jun13.csv", "iscx/Jun17.csv", "iscx/Jun1.txt"]
+    rows = [(number, "iscx", name) for number, name in enumerate(names)]
+    order = mf.iscx_file_order(spark.createDataFrame(rows, "file_id long, dataset string, file_name string"))
+    found = [(row["file_id"], row["day"], row["split"]) for row in order.orderBy("file_rank").collect()]
+    assert found == [
+        (2, 9, "train"), (5, 13, "train"), (1, 14, "train"), (0, 14, "train"), (4, 15, "val"), (6, 17, "test"), (3, None, "ignored")
+    ]
+    with pytest.raises(ValueError):
+        mf.iscx_file_order(spark.createDataFrame(rows[:5], "file_id long, dataset string, file_name string"))
+
+
+def test_features_are_numbers_that_are_no_ids_or_ports(spark):
+    flows = spark.createDataFrame([], "file_id long, line_no long, src_ip string, dst_port long, b double, protocol int, a double, label string")
+    assert cic_feature_columns(flows.schema) == ["b", "protocol", "a"]
+
+
+def test_running_counts_add_up_per_class(spark):
+    times = [dt.datetime(2026, 1, 1, 0, minute) for minute in range(3)]
+    rows = [("d", times[i], label, n) for label, counts in enumerate([(2, 0, 3), (0, 1, 1)]) for i, n in enumerate(counts)]
+    hist = spark.createDataFrame(rows, "dataset string, snapshot_ts timestamp_ntz, label_id int, n long")
+    found = snap.running_class_counts(hist).orderBy("label_id", "snapshot_ts").collect()
+    assert [row["running_n"] for row in found] == [2, 2, 5, 0, 1, 2]
