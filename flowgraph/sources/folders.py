@@ -36,6 +36,11 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(target) if status.isFile()] if fs.exists(target) else []
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    target, fs = _resolve(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
 def write_empty_file(spark: SparkSession, path: str) -> None:
     """Create a file; fails if it exists."""
     target, fs = _resolve(spark, path)

@@ -25,6 +25,7 @@ from flowgraph.operators.graphs import hub_flag, node_table
 from flowgraph.operators.ingest import SNAPSHOT_SECONDS, annotate_cic
 from flowgraph.session import job_dir
 from flowgraph.sources.catalog import FileCatalog
+from flowgraph.sources.folders import is_file
 from flowgraph.sources.tables import CIC_DATASETS, table_path
 
 ALLOWED_LATENESS_S = 600
@@ -65,6 +66,11 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def run_to_end(writer) -> None:
+    """Start a stream over all input that is there, and wait for its end."""
+    _run(writer.trigger(availableNow=True).start())
+
+
 def _per_batch(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -72,18 +78,21 @@ def _per_batch(path: str):
     return write
 
 
-def streaming_clean(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int = 1) -> None:
-    """Run the cleaning stream to the end of the available input (clean rows and quarantine)."""
-    catalog = FileCatalog.for_dir(spark, data_dir)
+def arriving_lines(spark: SparkSession, data_dir: str, files_per_trigger: int) -> DataFrame:
+    """The raw CIC lines as a stream of files."""
     path = table_path(data_dir, "cic_flows")
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A single-file table: stream its folder, restricted to that file name.
-        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    else:
-        stream = reader.parquet(path)
-    lines = annotate_cic(stream, catalog)
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def streaming_clean(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int = 1) -> None:
+    """Run the cleaning stream to the end of the available input (clean rows and quarantine)."""
+    catalog = FileCatalog.for_dir(spark, data_dir)
+    lines = annotate_cic(arriving_lines(spark, data_dir, files_per_trigger), catalog)
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -95,13 +104,7 @@ def streaming_clean(spark: SparkSession, data_dir: str, root: str, files_per_tri
         ).parquet(f"{root}/quarantine/batch_id={batch_id}")
         df.unpersist()
 
-    q = (
-        lines.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{root}/_checkpoints/clean")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    run_to_end(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/clean"))
 
 
 def streaming_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
