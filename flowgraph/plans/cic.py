@@ -143,7 +143,10 @@ class CicBuild:
     def split_flows(self) -> DataFrame:
         """Kept flows with split, privileged flag and the filled raw feature array."""
         policy = {"null": "null", "nonfinite": "nonfinite", "clamp": "none"}[self.profile.fill]
-        flows = self.kept.join(self.snapshot_splits, "snapshot_ts")
+        # With its bounds as values, the chosen time reaches the scan, which skips what lies outside.
+        first, last = self.snapshot_splits.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
+        flows = self.kept.where(F.col("snapshot_ts").between(F.lit(first), F.lit(last)))
+        flows = flows.join(self.snapshot_splits, "snapshot_ts")
         return flows.select(
             "split",
             "file_id",

@@ -1,8 +1,7 @@
 """Raw CSV exports, read by column name into the shape of the flow tables.
 
 The exporters agree neither on the order nor on the spelling of their columns.
-Records are cut in Python, as quoted payloads hold line breaks; names are then
-normalised as in the capture manifest, and every value is looked up by name.
+Names are normalised as in the capture manifest, and every value is looked up by name.
 The result is a folder with ``capture_files``, ``cic_flows`` and ``iscx_flows``
 from which all dataset jobs can start.
 """
@@ -73,23 +72,24 @@ ISCX_COLUMNS = {
     "label": ("string", "Label"),
 }
 
-# Stands for a carriage return inside a field while records are cut.
-_LONE_RETURN = "\ue000"
+# Stand for a carriage return inside a field, and for the first sign itself, while records are cut.
+_SIGN = "\ue000"
+_RETURN, _SELF = _SIGN + "r", _SIGN + "s"
 
 
 def csv_records(content: str) -> Iterator[list[str]]:
     """The records of a CSV text, header first; empty lines are no records."""
     csv.field_size_limit(sys.maxsize)
-    marked = re.sub("\r(?!\n)", _LONE_RETURN, content)
+    marked = re.sub("\r(?!\n)", _RETURN, content.replace(_SIGN, _SELF))
     for fields in csv.reader(line.group() for line in re.finditer("[^\n]*\n|[^\n]+", marked)):
         if fields:
-            yield [field.replace(_LONE_RETURN, "\r") for field in fields]
+            yield [field.replace(_RETURN, "\r").replace(_SELF, _SIGN) if _SIGN in field else field for field in fields]
 
 
 def cut_records(files: DataFrame) -> DataFrame:
     """``file_id``, ``record_no`` (0 for the header) and ``fields`` of every record of ``files`` (``file_id``, ``content``).
 
-    One task reads one file at a time, as with Spark's own multi-line CSV reader.
+    A file is one value here; see :func:`import_csv_folder` for large ones.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,16 +106,34 @@ def cut_records(files: DataFrame) -> DataFrame:
     return files.select("file_id", "content").mapInPandas(cut, "file_id long, record_no long, fields array<string>")
 
 
-def csv_folder(spark: SparkSession, path: str, dataset: str, encoding: str = "UTF-8") -> DataFrame:
-    """The files below ``path`` as a table for :func:`import_csv_files`, numbered by their names."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select(
-        F.abs(F.xxhash64("path")).alias("file_id"),
-        F.lit(dataset).alias("dataset"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("delivered_ts"),
-        F.decode("content", encoding).alias("content"),
+def folder_records(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """As :func:`cut_records`, for the files below the folder ``path``, whatever their size.
+
+    Spark's multi-line CSV reader goes through a file record by record and never
+    holds it whole.  It is asked for one column only, so that it hands over the
+    text of each longer record.  The lines of one file must end alike.
+    """
+    reader = spark.read.schema("first string, record string").option("columnNameOfCorruptRecord", "record")
+    reader = reader.option("multiLine", True).option("quote", '"').option("escape", '"').option("encoding", encoding)
+    found = reader.option("recursiveFileLookup", "true").csv(path).select(
+        _folder_file_id().alias("file_id"),
+        F.coalesce("record", "first", F.lit("")).alias("text"),
+        F.monotonically_increasing_id().alias("place"),
     )
+    found = staged(found, "csv-texts")
+    starts = found.groupBy("file_id").agg(F.min("place").alias("start"))
+
+    @F.pandas_udf("array<string>")
+    def split_fields(texts: pd.Series) -> pd.Series:
+        return pd.Series([next(csv_records(text), [""]) for text in texts])
+
+    return found.join(starts, "file_id").select(
+        "file_id", (F.col("place") - F.col("start")).alias("record_no"), split_fields("text").alias("fields")
+    )
+
+
+def _folder_file_id() -> Column:
+    return F.abs(F.xxhash64("_metadata.file_path"))
 
 
 def _field(name: Column | str) -> Column:
@@ -145,10 +163,28 @@ def import_csv_files(files: DataFrame, out_dir: str) -> str:
     ``rejected_records`` (with more fields than the header) say what was left
     out and why.
     """
-    spark = files.sparkSession
-    records = staged(cut_records(files), "csv-records")
+    return _write_tables(files.drop("content"), cut_records(files), out_dir)
+
+
+def import_csv_folder(spark: SparkSession, path: str, out_dir: str, dataset: str, encoding: str = "UTF-8") -> str:
+    """As :func:`import_csv_files`, for all files of one dataset below the folder ``path``.
+
+    Files are numbered by their paths.  Spark passes over empty ones.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = files.select(  # their contents are not read here
+        _folder_file_id().alias("file_id"),
+        F.lit(dataset).alias("dataset"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("modificationTime").alias("delivered_ts"),
+    )
+    return _write_tables(files, folder_records(spark, path, encoding), out_dir)
+
+
+def _write_tables(files: DataFrame, records: DataFrame, out_dir: str) -> str:
+    records = staged(records, "csv-records")
     headers = records.where("record_no = 0").select("file_id", F.col("fields").alias("header"))
-    manifest = files.drop("content").join(headers, "file_id", "left")
+    manifest = files.join(headers, "file_id", "left")
     manifest = staged(
         manifest.withColumn("header", F.coalesce("header", F.array().cast("array<string>"))), "csv-manifest"
     )

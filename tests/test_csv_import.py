@@ -7,7 +7,7 @@ import os
 
 from flowgraph.plans import jobs
 from flowgraph.plans.csv_import import clean_flow_table
-from flowgraph.sources.csv_files import csv_folder, csv_records, import_csv_files
+from flowgraph.sources.csv_files import csv_records, folder_records, import_csv_files, import_csv_folder
 
 # Made up for the tests.
 NB15 = "Flow ID,Src IP,Src Port,Dst IP,Timestamp,Tot Fwd Pkts,Label\n" + "\n".join(
@@ -33,6 +33,7 @@ def test_records_are_cut_as_written():
     text = 'a,"b,""c""\r\n\n",\r\n\n\r\nd\re,,"f"\n"open, never closed\nend'
     assert list(csv_records(text)) == [["a", 'b,"c"\r\n\n', ""], ["d\re", "", "f"], ["open, never closed\nend"]]
     assert list(csv_records("")) == []
+    assert list(csv_records("\ue000r\rs,\ue000\n")) == [["\ue000r\rs", "\ue000"]]
 
 
 def test_files_of_all_layouts_become_flow_tables(spark, scratch):
@@ -62,8 +63,16 @@ def test_files_of_all_layouts_become_flow_tables(spark, scratch):
 
 def test_folder_of_files(spark, scratch):
     os.makedirs(f"{scratch}/raw/day")
-    with open(f"{scratch}/raw/day/one.csv", "w", encoding="latin-1") as file:
-        file.write(NB15.replace("Fuzzers", "Füzzers"))
-    files = csv_folder(spark, f"{scratch}/raw", "nb15", "ISO-8859-1")
-    out = import_csv_files(files, os.path.join(scratch, "tables"))
-    assert {row["label"] for row in clean_flow_table(spark, out).collect()} == {"Benign", "Füzzers", "nan"}
+    for name, text in {"day/one.csv": NB15.replace("Fuzzers", "Füzzers"), "two.CSV": IDS, "empty.csv": "", "three.csv": ISCX}.items():
+        with open(f"{scratch}/raw/{name}", "w", encoding="latin-1", newline="") as file:
+            file.write(text)
+    out = import_csv_folder(spark, f"{scratch}/raw", os.path.join(scratch, "tables"), "nb15", "ISO-8859-1")
+    assert {row["label"] for row in clean_flow_table(spark, out).collect()} == {"Benign", "Füzzers", "nan", "BENIGN"}
+    names = {row["file_id"]: row["file_name"].rsplit("/", 1)[1] for row in spark.read.parquet(f"{out}/capture_files.parquet").collect()}
+    assert sorted(names.values()) == ["one.csv", "three.csv", "two.CSV"]
+    # Cut by Spark's reader, the records are the same as those cut from whole files.
+    found = {}
+    for row in folder_records(spark, f"{scratch}/raw", "ISO-8859-1").orderBy("file_id", "record_no").collect():
+        assert row["record_no"] == len(found.setdefault(names[row["file_id"]], []))
+        found[names[row["file_id"]]].append(row["fields"])
+    assert found == {"one.csv": list(csv_records(NB15.replace("Fuzzers", "Füzzers"))), "two.CSV": list(csv_records(IDS)), "three.csv": list(csv_records(ISCX))}
