@@ -32,7 +32,7 @@ STEPS = (1, 100, 10_000)
 #: Letters whose code points agree modulo this number form a group below.
 FINE = 32
 #: Words of a subtree, and words that search it, that one task holds at a time.
-PART_WORDS = 50_000
+PART_WORDS = 20_000
 #: Below this number of comparisons, the rest of a subtree is compared at once.
 SMALL_SEARCH = 4096
 
@@ -55,8 +55,8 @@ def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     leaves = leaves[order]
     levels = leaves.shape[1]
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    one = np.ones(len(wanted), dtype=np.int32)
-    stack = [(0, 0, len(leaves), np.arange(len(wanted)), one, one)]
+    one = np.ones(len(wanted), dtype=np.int8)
+    stack = [(0, 0, len(leaves), np.arange(len(wanted), dtype=np.int32), one, one)]
     while stack:
         level, start, stop, searching, surplus, deficit = stack.pop()
         if (stop - start) * len(searching) <= SMALL_SEARCH or level == levels:
@@ -72,7 +72,8 @@ def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
             surplus_left, deficit_left = surplus - np.maximum(more, 0), deficit - np.maximum(-more, 0)
             alive = (surplus_left >= 0) & (deficit_left >= 0)
             if alive.any():
-                stack.append((level + 1, start + first, start + last, searching[alive], surplus_left[alive], deficit_left[alive]))
+                budgets = surplus_left[alive].astype(np.int8), deficit_left[alive].astype(np.int8)
+                stack.append((level + 1, start + first, start + last, searching[alive], *budgets))
     return np.concatenate([leaf for leaf, _ in found]), np.concatenate([word for _, word in found])
 
 
