@@ -48,3 +48,13 @@ def rank_sorted(
     return ranked.withColumn(out, F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1).drop(
         "_pid", "_mono", "_offset", "_first"
     )
+
+
+def top_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], keep: int) -> DataFrame:
+    """The first ``keep`` rows of each group in ``order_cols`` order.
+
+    Spark applies the limit in every task before it shuffles, so a very large
+    group sends only ``keep`` rows from each.
+    """
+    place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols))
+    return df.withColumn("_place", place).where(F.col("_place") <= keep).drop("_place")

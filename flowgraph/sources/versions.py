@@ -38,9 +38,14 @@ class VersionedFolder:
         """Make ``version`` the latest one for readers of ``name``."""
         write_empty_file(self.spark, f"{self.root}/published/{name}/{time.time_ns():020d}_{version.rsplit('/', 1)[1]}")
 
+    def published(self, name: str) -> list[str]:
+        """The paths of all versions published under ``name``, oldest first."""
+        pointers = sorted(file_names(self.spark, f"{self.root}/published/{name}"))
+        return [f"{self.root}/versions/{pointer.split('_', 1)[1]}" for pointer in pointers]
+
     def latest(self, name: str) -> str:
         """The path of the version published last under ``name``."""
-        pointers = file_names(self.spark, f"{self.root}/published/{name}")
-        if not pointers:
+        versions = self.published(name)
+        if not versions:
             raise MissingVersion(f"no version of {name!r} was published below {self.root}")
-        return f"{self.root}/versions/{max(pointers).split('_', 1)[1]}"
+        return versions[-1]
