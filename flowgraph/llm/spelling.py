@@ -13,6 +13,7 @@ so that no task holds more than a bounded number of words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
@@ -35,6 +36,8 @@ FINE = 32
 PART_WORDS = 20_000
 #: Below this number of comparisons, the rest of a subtree is compared at once.
 SMALL_SEARCH = 4096
+#: Pairs that a search gathers before it hands them on.
+PAIRS_AT_ONCE = 20_000
 
 
 def count_letters(words: pd.Series, groups: int) -> np.ndarray:
@@ -45,25 +48,35 @@ def count_letters(words: pd.Series, groups: int) -> np.ndarray:
     return np.bincount(owner * groups + letters, minlength=len(words) * groups).reshape(-1, groups).astype(np.int32)
 
 
-def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a row of ``leaves`` and a row of ``wanted`` that differ by at most one surplus and one deficit.
 
     Sorted by their counts, the rows of ``leaves`` are a trie: rows that agree
-    in the first counts lie together.
+    in the first counts lie together.  Pairs come in small batches, as there
+    may be many more of them than words.
     """
     order = np.lexsort(leaves.T[::-1])
     leaves = leaves[order]
     levels = leaves.shape[1]
     found: list[tuple[np.ndarray, np.ndarray]] = []
+    held = 0
     one = np.ones(len(wanted), dtype=np.int8)
     stack = [(0, 0, len(leaves), np.arange(len(wanted), dtype=np.int32), one, one)]
     while stack:
         level, start, stop, searching, surplus, deficit = stack.pop()
         if (stop - start) * len(searching) <= SMALL_SEARCH or level == levels:
-            more = leaves[start:stop, None, level:] - wanted[None, searching, level:]
-            fits = (np.maximum(more, 0).sum(2) <= surplus) & (np.maximum(-more, 0).sum(2) <= deficit)
-            leaf, word = np.nonzero(fits)
-            found.append((order[start + leaf], searching[word]))
+            # Many words may have equal counts, so their pairs are made a few searches at a time.
+            at_once = max(1, PAIRS_AT_ONCE // (stop - start))
+            for first in range(0, len(searching), at_once):
+                some = slice(first, first + at_once)
+                more = leaves[start:stop, None, level:] - wanted[None, searching[some], level:]
+                fits = (np.maximum(more, 0).sum(2) <= surplus[some]) & (np.maximum(-more, 0).sum(2) <= deficit[some])
+                leaf, word = np.nonzero(fits)
+                found.append((order[start + leaf], searching[some][word]))
+                held += len(leaf)
+                if held >= PAIRS_AT_ONCE:
+                    yield tuple(map(np.concatenate, zip(*found)))
+                    found, held = [], 0
             continue
         counts = leaves[start:stop, level]
         cuts = [0, *(np.flatnonzero(np.diff(counts)) + 1), len(counts)]
@@ -74,7 +87,8 @@ def search_trie(leaves: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
             if alive.any():
                 budgets = surplus_left[alive].astype(np.int8), deficit_left[alive].astype(np.int8)
                 stack.append((level + 1, start + first, start + last, searching[alive], *budgets))
-    return np.concatenate([leaf for leaf, _ in found]), np.concatenate([word for _, word in found])
+    if held:
+        yield tuple(map(np.concatenate, zip(*found)))
 
 
 def _subtree(word: Column) -> Column:
@@ -90,14 +104,16 @@ def _subtree(word: Column) -> Column:
     return total
 
 
-def _search_part(rows: pd.DataFrame) -> pd.DataFrame:
+def _search_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(batches, ignore_index=True)
     searches = rows["step"].notna().to_numpy()
     leaves, wanted = rows[~searches], rows[searches]
     if leaves.empty or wanted.empty:
-        return pd.DataFrame({"word": [], "n": [], "near": [], "near_n": [], "step": []})
-    leaf, word = search_trie(count_letters(leaves["word"], FINE), count_letters(wanted["word"], FINE))
-    leaves, wanted = leaves.iloc[leaf].reset_index(drop=True), wanted.iloc[word].reset_index(drop=True)
-    return wanted[["word", "n", "step"]].assign(near=leaves["word"], near_n=leaves["n"])[["word", "n", "near", "near_n", "step"]]
+        return
+    for leaf, word in search_trie(count_letters(leaves["word"], FINE), count_letters(wanted["word"], FINE)):
+        near, found = leaves.iloc[leaf].reset_index(drop=True), wanted.iloc[word].reset_index(drop=True)
+        found = found[["word", "n", "step"]].assign(near=near["word"], near_n=near["n"])
+        yield found[["word", "n", "near", "near_n", "step"]]
 
 
 def near_words(words: DataFrame, work: Workspace, part_words: int = PART_WORDS) -> DataFrame:

@@ -3,6 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+
+from flowgraph.llm import spelling
 from flowgraph.llm.spelling import group_spellings, near_words, text_words
 from flowgraph.llm.workspace import Workspace
 
@@ -62,3 +66,16 @@ def test_words_of_odd_texts(odd_docs, no_docs):
     ninth = ["this", "line", "stands", "in", "many", "documents", "of", "the", "collection", "ÄÖÜ", "éèê", "ÉÈÊ", "word"]
     assert words == [(9, word) for word in ninth] + [(15, "one"), (15, "two")]
     assert group_spellings(text_words(no_docs)).collect() == []
+
+
+def test_pairs_come_in_batches(monkeypatch):
+    monkeypatch.setattr(spelling, "PAIRS_AT_ONCE", 7)
+    chance = random.Random(5)
+    # Many of these words have equal letter counts.
+    words = pd.Series(["".join(chance.choice("ab") for _ in range(chance.randint(3, 6))) for _ in range(150)])
+    counts = spelling.count_letters(words, spelling.FINE)
+    found = [pair for batch in spelling.search_trie(counts, counts[:90]) for pair in zip(*map(list, batch))]
+    apart = counts[:, None].astype(int) - counts[None, :90]
+    fits = (np.maximum(apart, 0).sum(2) <= 1) & (np.maximum(-apart, 0).sum(2) <= 1)
+    assert sorted(found) == sorted(zip(*map(list, np.nonzero(fits))))
+    assert list(spelling.search_trie(counts, counts[:0])) == []
