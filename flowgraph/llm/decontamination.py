@@ -74,6 +74,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         ],
     )
     shingles = work.keep(shingles, "shingles")
+    # Written, so that both sides of the join below come straight from a shuffle (or this one is
+    # broadcast): adaptive execution can then split the rows of a very frequent shingle.
+    known = work.keep(shingles.select("shingle").distinct(), "known")
 
     # Every place in a document that holds a shingle of the benchmark.  The first place of
     # each document stays in any case, to carry its number of words.
@@ -81,7 +84,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     hashes = F.concat(*[_shingles("words", width) for width in widths])
     places = (
         words.select("doc_id", "version", F.size("words").alias("n_words"), F.posexplode_outer(hashes))
-        .join(shingles.select(F.col("shingle")).distinct(), F.col("col") == F.col("shingle"), "left")
+        .join(known, F.col("col") == F.col("shingle"), "left")
         .where(F.col("shingle").isNotNull() | F.coalesce("pos", F.lit(0)).eqNullSafe(0))
         .select("doc_id", "version", "n_words", "shingle", "pos", (F.col("pos") % F.col("n_words")).alias("place"))
     )
