@@ -121,15 +121,17 @@ def train_url_model(labelled: DataFrame, max_rows: int = 5_000, trees: int = 12)
 
     Suffix statistics count all labelled addresses; an address does not count
     for its own features.  The trees are fitted on at most ``max_rows`` of them,
-    chosen by a hash.
+    chosen by a hash.  Half of these are shown as if their suffix were new, so
+    that the trees also learn to judge unknown hosts.
     """
     rows = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select("url", F.col("blocked").cast("int"))
     rows = rows.withColumn("suffix", host_suffix(url_host(F.col("url"))))
     suffixes = rows.groupBy("suffix").agg(F.sum("blocked").alias("blocked"), F.count("*").alias("seen"))
     base = rows.agg(F.avg("blocked")).first()[0] or 0.0
     sample = rows.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_rows).withColumnRenamed("blocked", "label")
-    others = F.col("seen") - 1
-    features = lexical_features(F.col("url"), (F.col("blocked") - F.col("label") + base) / (others + 1), F.log1p(others))
+    known = F.pmod(F.xxhash64(F.lit(1), "url"), F.lit(2))
+    others, blocked = known * (F.col("seen") - 1), known * (F.col("blocked") - F.col("label"))
+    features = lexical_features(F.col("url"), (blocked + base) / (others + 1), F.log1p(others))
     sample = sample.join(suffixes, "suffix").select(
         array_to_vector(features).alias("features"), F.col("label").cast("double").alias("label"), "url"
     )
