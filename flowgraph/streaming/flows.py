@@ -140,39 +140,33 @@ def streaming_window_class_counts(spark: SparkSession, data_dir: str, lateness_s
         .start()
     )
     _run(q1)
-    late = clean.filter(is_late(lateness_s))
 
-    def write_late(df: DataFrame, batch_id: int) -> None:
-        df.groupBy(*KEY).agg(F.count("*").alias("late_flows")).write.mode("overwrite").parquet(
-            f"{root}/late_counts/batch_id={batch_id}"
-        )
+    def write_counts(df: DataFrame, batch_id: int) -> None:
+        late = is_late(lateness_s)
+        counts = df.groupBy(*KEY).agg(F.count_if(~late).alias("flows"), F.count_if(late).alias("late_flows"))
+        counts.write.mode("overwrite").parquet(f"{root}/batch_counts/batch_id={batch_id}")
 
     q2 = (
-        late.writeStream.foreachBatch(write_late)
-        .option("checkpointLocation", f"{root}/_checkpoints/late_counts")
+        clean.writeStream.foreachBatch(write_counts)
+        .option("checkpointLocation", f"{root}/_checkpoints/batch_counts")
         .trigger(availableNow=True)
         .start()
     )
     _run(q2)
-    return final_window_counts(spark, root, lateness_s)
+    return final_window_counts(spark, root)
 
 
-def final_window_counts(spark: SparkSession, root: str, lateness_s: int = ALLOWED_LATENESS_S) -> DataFrame:
-    """Emitted windows plus, at the end of the input, the windows still open (flushed from the clean table)."""
-    emitted = spark.read.parquet(f"{root}/window_counts").select(*KEY, "flows")
-    clean = spark.read.parquet(f"{root}/clean")
-    pending = (
-        clean.filter(~is_late(lateness_s))
-        .groupBy(*KEY)
-        .agg(F.count("*").alias("flows"))
-        .join(emitted.select(*KEY), list(KEY), "left_anti")
+def final_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of emitted windows and, at the end of the input, of those still open.
+
+    Open windows are summed from the small counts of each batch, not from the lines.
+    """
+    emitted = spark.read.parquet(f"{root}/window_counts").select(*KEY, F.col("flows").alias("emitted"))
+    counted = spark.read.parquet(f"{root}/batch_counts").groupBy(*KEY).agg(
+        F.sum("flows").alias("flows"), F.sum("late_flows").alias("late_flows")
     )
-    on_time = emitted.unionByName(pending)
-    late = spark.read.parquet(f"{root}/late_counts").groupBy(*KEY).agg(F.sum("late_flows").alias("late_flows"))
-    return on_time.join(late, list(KEY), "full").select(
-        *KEY,
-        F.coalesce("flows", F.lit(0)).cast("long").alias("flows"),
-        F.coalesce("late_flows", F.lit(0)).cast("long").alias("late_flows"),
+    return counted.join(emitted, list(KEY), "left").select(
+        *KEY, F.coalesce("emitted", "flows").alias("flows"), "late_flows"
     )
 
 

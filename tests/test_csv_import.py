@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from flowgraph.plans import jobs
-from flowgraph.plans.csv_import import clean_flow_table
+from flowgraph.plans.csv_import import clean_flow_table, write_clean_flows
 from flowgraph.sources.csv_files import csv_records, folder_records, import_csv_files, import_csv_folder
 
 # Made up for the tests.
@@ -44,6 +44,7 @@ def test_files_of_all_layouts_become_flow_tables(spark, scratch):
     ]
     files = spark.createDataFrame(rows, "file_id long, dataset string, file_name string, delivered_ts timestamp, content string")
     out = import_csv_files(files, os.path.join(scratch, "tables"))
+    write_clean_flows(spark, out)
     found = clean_flow_table(spark, out).select("file_id", "line_no", "src_ip", "dst_ip", "label", "privileged", "fwd_packets")
     assert sorted(map(tuple, found.collect())) == [
         (1, 1, "10.0.0.1", "10.0.0.2", "Benign", 1, 4.0),
@@ -55,7 +56,12 @@ def test_files_of_all_layouts_become_flow_tables(spark, scratch):
     refused = {row["file_id"]: row["reason"] for row in spark.read.parquet(f"{out}/refused_files.parquet").collect()}
     assert refused == {4: "no_timestamp", 5: "not_csv", 6: "no_timestamp"}
     rejected = spark.read.parquet(f"{out}/rejected_records.parquet").collect()
-    assert [(row["file_id"], row["record_no"]) for row in rejected] == [(1, 3)]
+    assert sorted((row["file_id"], row["record_no"], row["reason"]) for row in rejected) == [
+        (1, 3, "too_many_fields"), (1, 4, "time"), (2, 2, "endpoint"), (3, 2, "time"),
+    ]
+    clean = spark.read.parquet(f"{out}/clean_cic_flows.parquet")
+    assert {"flow_duration", "tot_fwd_pkts", "syn_flag_cnt"} <= set(clean.columns) and "reason" not in clean.columns
+    assert spark.read.parquet(f"{out}/clean_iscx_flows.parquet").first()["source_payload_utf"] == 'say "hi",\r\nthen\n\nleave'
     assert spark.read.parquet(f"{out}/iscx_flows.parquet").first()["source_payload_utf"] == 'say "hi",\r\nthen\n\nleave'
     # The dataset jobs start from the same folder.
     assert {row["dataset"] for row in jobs.snapshot_sequence(spark, out).collect()} == {"nb15", "ids2017", "iscx"}
@@ -67,6 +73,7 @@ def test_folder_of_files(spark, scratch):
         with open(f"{scratch}/raw/{name}", "w", encoding="latin-1", newline="") as file:
             file.write(text)
     out = import_csv_folder(spark, f"{scratch}/raw", os.path.join(scratch, "tables"), "nb15", "ISO-8859-1")
+    write_clean_flows(spark, out)
     assert {row["label"] for row in clean_flow_table(spark, out).collect()} == {"Benign", "Füzzers", "nan", "BENIGN"}
     names = {row["file_id"]: row["file_name"].rsplit("/", 1)[1] for row in spark.read.parquet(f"{out}/capture_files.parquet").collect()}
     assert sorted(names.values()) == ["one.csv", "three.csv", "two.CSV"]
