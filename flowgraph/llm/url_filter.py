@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowgraph.llm.text import lower_ascii
+from flowgraph.llm.workspace import Workspace
 
 #: Labels at the end of a host that form its suffix.
 SUFFIX_LABELS = 3
@@ -127,6 +128,8 @@ def train_url_model(labelled: DataFrame, max_rows: int = 5_000, trees: int = 12)
     rows = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select("url", F.col("blocked").cast("int"))
     rows = rows.withColumn("suffix", host_suffix(url_host(F.col("url"))))
     suffixes = rows.groupBy("suffix").agg(F.sum("blocked").alias("blocked"), F.count("*").alias("seen"))
+    # Written, so that joins know its size and a small one is broadcast before any page is shuffled.
+    suffixes = Workspace(labelled.sparkSession, "url-filter").keep(suffixes, "suffixes")
     base = rows.agg(F.avg("blocked")).first()[0] or 0.0
     sample = rows.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_rows).withColumnRenamed("blocked", "label")
     known = F.pmod(F.xxhash64(F.lit(1), "url"), F.lit(2))
