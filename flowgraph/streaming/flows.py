@@ -34,6 +34,8 @@ CLEAN_COLUMNS = (
     "ingest_ts", "src_port", "tot_fwd_pkts",
 )
 KEY = ("dataset", "snapshot_ts", "label")
+#: Input of one batch: files are taken together up to this size, so that small ones keep all cores busy.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def _width(dataset: Column) -> Column:
@@ -78,21 +80,19 @@ def _per_batch(path: str):
     return write
 
 
-def arriving_lines(spark: SparkSession, data_dir: str, files_per_trigger: int) -> DataFrame:
-    """The raw CIC lines as a stream of files."""
+def arriving_lines(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The raw CIC lines as a stream of files, up to ``batch_bytes`` (one file at least) in a batch."""
     path = table_path(data_dir, "cic_flows")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_file(spark, path):
         # A single-file table: stream its folder, restricted to that file name.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
-def streaming_clean(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int = 1) -> None:
+def streaming_clean(spark: SparkSession, data_dir: str, root: str, batch_bytes: int = 1) -> None:
     """Run the cleaning stream to the end of the available input (clean rows and quarantine)."""
-    catalog = FileCatalog.for_dir(spark, data_dir)
-    lines = annotate_cic(arriving_lines(spark, data_dir, files_per_trigger), catalog)
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -104,6 +104,7 @@ def streaming_clean(spark: SparkSession, data_dir: str, root: str, files_per_tri
         ).parquet(f"{root}/quarantine/batch_id={batch_id}")
         df.unpersist()
 
+    lines = annotate_cic(arriving_lines(spark, data_dir, batch_bytes), FileCatalog.for_dir(spark, data_dir))
     run_to_end(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/clean"))
 
 

@@ -13,10 +13,10 @@ from flowgraph.plans.models import AttackClassifier
 from flowgraph.plans.state import load_state
 from flowgraph.session import job_dir
 from flowgraph.sources.catalog import FileCatalog
-from flowgraph.streaming.flows import arriving_lines, run_to_end
+from flowgraph.streaming.flows import BATCH_BYTES, arriving_lines, run_to_end
 
 
-def score_arriving_flows(spark: SparkSession, data_dir: str, version: str, out: str, files_per_trigger: int = 1) -> DataFrame:
+def score_arriving_flows(spark: SparkSession, data_dir: str, version: str, out: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Classify the NB15 lines of test snapshots that have arrived since the last call; all scores so far.
 
     ``version`` is the folder that the classifier was published in.  Nothing is
@@ -30,7 +30,7 @@ def score_arriving_flows(spark: SparkSession, data_dir: str, version: str, out:
     if classifier.names != scaler.names:
         raise ValueError(f"the classifier expects {classifier.names}, the saved state is for {scaler.names}")
 
-    lines = annotate_cic(arriving_lines(spark, data_dir, files_per_trigger), FileCatalog.for_dir(spark, data_dir), ["nb15"])
+    lines = annotate_cic(arriving_lines(spark, data_dir, batch_bytes), FileCatalog.for_dir(spark, data_dir), ["nb15"])
     kept = lines.where("reason IS NULL").join(splits, "snapshot_ts")
     rows = scaler.apply(kept.select("file_id", "line_no", "snapshot_ts", feat.feature_array(scaler.names, "null").alias("features")))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from flowgraph.plans import cic, models
@@ -47,6 +50,20 @@ def test_arriving_lines_get_the_same_classes_once(spark, small_dir, trained, scr
     assert all(row["predicted_label"] == labels[row["predicted_label_id"]] for row in scores.collect())
 
 
+def test_small_files_are_scored_together(spark, small_dir, trained, scratch):
+    build, predicted = trained
+    for name in ("capture_files", "cic_flows"):
+        os.makedirs(f"{scratch}/data/{name}.parquet")
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        for i in range(3):
+            step = -(-table.num_rows // 3)
+            pq.write_table(table.slice(i * step, step), f"{scratch}/data/{name}.parquet/part-{i}.parquet")
+    version = build.versions.latest("flow_classifier")
+    scores = scoring.score_arriving_flows(spark, f"{scratch}/data", version, f"{scratch}/out")
+    assert sorted(scores.select("file_id", "line_no", "predicted_label_id").collect()) == predicted
+    assert [name for name in os.listdir(f"{scratch}/out/scores") if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_scoring_needs_a_saved_classifier(spark, small_dir, scratch):
     with pytest.raises(MissingVersion):
         cic.build(spark, small_dir, "nb15", out_dir=f"{scratch}/none").versions.latest("flow_classifier")
