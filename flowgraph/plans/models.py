@@ -24,6 +24,16 @@ SEED = 42
 THRESHOLDS = (0.0, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 1.01)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """``features`` and ``label_id`` of ``rows``, equally many for each core.
+
+    A forest reads its rows once per level, and a level waits for its largest
+    partition.  The order is fixed, so that each run draws the same samples.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select("features", "label_id").repartition(cores).sortWithinPartitions("features", "label_id")
+
+
 @dataclass
 class AttackClassifier:
     """A forest over the array column ``features``, whose values are named by ``names``."""
@@ -42,7 +52,7 @@ class AttackClassifier:
         """
         majority = train.groupBy("label_id").count().orderBy(F.desc("count"), "label_id").first()["label_id"]
         learner = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=40, maxDepth=12, seed=SEED)
-        rows = train.select(array_to_vector("features").alias("vector"), F.col("label_id").cast("double").alias("label"))
+        rows = _spread(train).select(array_to_vector("features").alias("vector"), F.col("label_id").cast("double").alias("label"))
         found = cls(PipelineModel([learner.fit(rows)]), names, majority)
         voted = found._vote(val)
         rights = [F.avg((found._decide(t) == F.col("label_id")).cast("double")).alias(str(t)) for t in THRESHOLDS]

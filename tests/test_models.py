@@ -64,6 +64,15 @@ def test_small_files_are_scored_together(spark, small_dir, trained, scratch):
     assert [name for name in os.listdir(f"{scratch}/out/scores") if name.startswith("batch_id=")] == ["batch_id=0"]
 
 
+def test_training_rows_are_spread_evenly_and_alike_each_time(spark):
+    # All rows of one partition, as when one large file holds the whole train split.
+    rows = spark.range(0, 1000, 1, 1).selectExpr("array(cast(id % 7 as double), cast(id as double)) AS features", "cast(id % 3 as int) AS label_id")
+    first, second = [models._spread(rows).rdd.glom().collect() for _ in range(2)]
+    sizes = [len(part) for part in first]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
+    assert first == second
+
+
 def test_scoring_needs_a_saved_classifier(spark, small_dir, scratch):
     with pytest.raises(MissingVersion):
         cic.build(spark, small_dir, "nb15", out_dir=f"{scratch}/none").versions.latest("flow_classifier")
