@@ -78,6 +78,10 @@ def test_streaming_restart_has_no_loss_or_duplicates(spark, small_dir, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_the_stream_carries_only_columns_that_are_written(spark, small_dir):
+    assert streaming.judged_stream(spark, small_dir).columns == [*streaming.CLEAN_COLUMNS, "reason"]
+
+
 def test_window_counts_cover_every_line(spark, small_dir):
     out = streaming.streaming_window_class_counts(spark, small_dir)
     ing = CicIngest(cic_flows(spark, small_dir), FileCatalog(capture_files(spark, small_dir)))
