@@ -100,7 +100,7 @@ def judged_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_B
     return lines.select(*CLEAN_COLUMNS, "reason")
 
 
-def streaming_clean(spark: SparkSession, data_dir: str, root: str, batch_bytes: int = 1) -> None:
+def streaming_clean(spark: SparkSession, data_dir: str, root: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Run the cleaning stream to the end of the available input (clean rows and quarantine)."""
 
     def write(df: DataFrame, batch_id: int) -> None:

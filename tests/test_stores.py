@@ -78,6 +78,18 @@ def test_streaming_restart_has_no_loss_or_duplicates(spark, small_dir, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_small_files_are_cleaned_together(spark, small_dir, scratch):
+    data = os.path.join(scratch, "data")
+    _split_table(small_dir, data, 4)
+    rows = []
+    for name, batch_bytes, batches in (("together", streaming.BATCH_BYTES, 1), ("single", 1, 4)):
+        root = os.path.join(scratch, name)
+        streaming.streaming_clean(spark, data, root, batch_bytes)
+        assert len([entry for entry in os.listdir(f"{root}/clean") if entry.startswith("batch_id=")]) == batches
+        rows.append(sorted(spark.read.parquet(f"{root}/clean").select(*streaming.CLEAN_COLUMNS[:8]).collect()))
+    assert rows[0] == rows[1]
+
+
 def test_the_stream_carries_only_columns_that_are_written(spark, small_dir):
     assert streaming.judged_stream(spark, small_dir).columns == [*streaming.CLEAN_COLUMNS, "reason"]
 
