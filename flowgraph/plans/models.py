@@ -51,7 +51,10 @@ class AttackClassifier:
         weak forest falls back to the class most frequent in train.
         """
         majority = train.groupBy("label_id").count().orderBy(F.desc("count"), "label_id").first()["label_id"]
-        learner = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=40, maxDepth=12, seed=SEED)
+        # Remembered node ids save walking every tree from its root again for each level.
+        learner = RandomForestClassifier(
+            featuresCol="vector", labelCol="label", numTrees=40, maxDepth=12, seed=SEED, cacheNodeIds=True
+        )
         rows = _spread(train).select(array_to_vector("features").alias("vector"), F.col("label_id").cast("double").alias("label"))
         found = cls(PipelineModel([learner.fit(rows)]), names, majority)
         voted = found._vote(val)

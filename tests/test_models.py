@@ -73,6 +73,13 @@ def test_training_rows_are_spread_evenly_and_alike_each_time(spark):
     assert first == second
 
 
+def test_forests_remember_the_node_of_each_row(spark, trained):
+    rows = spark.range(200).selectExpr("array(cast(id as double)) AS features", "cast(id >= 100 as int) AS label_id")
+    found = models.AttackClassifier.fit(rows, rows, ["size"])
+    assert found.forest.stages[0].getCacheNodeIds()
+    assert found.predict(rows).where("label_id != predicted_label_id").count() <= 2
+
+
 def test_scoring_needs_a_saved_classifier(spark, small_dir, scratch):
     with pytest.raises(MissingVersion):
         cic.build(spark, small_dir, "nb15", out_dir=f"{scratch}/none").versions.latest("flow_classifier")
